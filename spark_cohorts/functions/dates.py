@@ -47,10 +47,13 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_ONLY), text.try_cast("date"))
 
 
+def _is_leading_iso(text: Column) -> Column:
+    return F.coalesce(text.rlike(ISO_DATE_OR_DATETIME), F.lit(False))
+
+
 def leading_iso_date(text: Column) -> Column:
     """The date written at the start of YYYY-MM-DD or YYYY-MM-DDThh:mm[:ss][zone], else null."""
-    text = blank_to_null(text)
-    return F.when(text.rlike(ISO_DATE_OR_DATETIME), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(_is_leading_iso(text), F.substring(text, 1, 10).try_cast("date"))
 
 
 def date_key(day: Column) -> Column:
@@ -59,8 +62,12 @@ def date_key(day: Column) -> Column:
 
 
 def date_key_or_unknown(text: Column) -> Column:
-    """Fact date key: yyyymmdd of the written date, or 19000101 when missing or invalid."""
-    return F.coalesce(date_key(leading_iso_date(text)), F.lit(UNKNOWN_DATE_KEY))
+    """Fact date key: yyyymmdd of the written date, or 19000101 when missing or invalid.
+
+    The pattern is tested once; the key arithmetic then reads the same cast date.
+    """
+    key = date_key(F.substring(text, 1, 10).try_cast("date"))
+    return F.coalesce(F.when(_is_leading_iso(text), key), F.lit(UNKNOWN_DATE_KEY))
 
 
 def is_weekend(day: Column) -> Column:

@@ -18,12 +18,14 @@ from spark_cohorts.functions.dates import (
     leading_iso_date,
 )
 from spark_cohorts.functions.text import blank_to_null, clean_zip
-from spark_cohorts.operators.keys import first_by_order, input_order
+from spark_cohorts.operators.keys import first_by_order, with_surrogate_key
 
 # Vocabulary tags, assigned by source table rather than by the form of the code.
 CONDITION_VOCABULARY = "SNOMED-CT"
 OBSERVATION_VOCABULARY = "LOINC"
 UNKNOWN_MARITAL_STATUS = "Unknown"
+# Orders conditions rows (source 0) before observations rows (source 1) in one long.
+SOURCE_ORDER_STRIDE = 1 << 62
 
 
 def _copy(name: str) -> Column:
@@ -70,18 +72,25 @@ def dim_clinical_codes(conditions: DataFrame, observations: DataFrame) -> DataFr
     The description is that of the code's first conditions row in input order, or of its
     first observations row when the code never occurs in conditions; a null description on
     that row is kept. The vocabulary follows the winning source.
+
+    Input order is packed into one long (source, then the row's surrogate key), so the
+    heavy step is a hash aggregate over distinct (code, description, source) keeping the
+    smallest order, combined map-side; no row-level sort is needed. Choosing one
+    description per code then runs over that small table.
     """
 
     def tagged(df: DataFrame, source: int) -> DataFrame:
-        return df.select(
+        keyed = with_surrogate_key(df, "_k")
+        return keyed.select(
             _copy("CODE").alias("code"),
             _copy("DESCRIPTION").alias("description"),
             F.lit(source).alias("source"),
-            input_order(source).alias("_order"),
+            (F.lit(source).cast("long") * F.lit(SOURCE_ORDER_STRIDE) + F.col("_k")).alias("_order"),
         )
 
     both = tagged(conditions, 0).unionByName(tagged(observations, 1)).filter(F.col("code").isNotNull())
-    first = first_by_order(both, ["code"], ["description", "source"], F.col("_order"))
+    pairs = both.groupBy("code", "description", "source").agg(F.min("_order").alias("_order"))
+    first = first_by_order(pairs, ["code"], ["description", "source"], F.col("_order"))
     return first.select(
         "code",
         "description",

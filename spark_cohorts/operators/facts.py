@@ -46,6 +46,15 @@ def fact_conditions_columns() -> list[Column]:
     ]
 
 
+def condition_records(conditions: DataFrame) -> DataFrame:
+    """fact_conditions without its surrogate key, for consumers that never read the key.
+
+    Numbering rows needs an extra pass over the extract, which Spark cannot prune away on
+    its own, so cohorts read this narrower frame instead.
+    """
+    return conditions.select(*fact_conditions_columns())
+
+
 def fact_conditions(conditions: DataFrame) -> DataFrame:
     """Diagnosis records numbered 1 to n in input order, with an onset date key."""
     keyed = with_surrogate_key(conditions, "condition_id")

@@ -22,14 +22,6 @@ from spark_cohorts.sources.extracts import ORDER_FILE, ORDER_ROW, ORDER_SPLIT
 MAX_BROADCAST_SEGMENTS = 2_000_000
 
 
-def input_order(priority: Column | int | None = None) -> Column:
-    """A struct that sorts rows in input order, optionally after a leading priority."""
-    parts = [F.col(ORDER_FILE), F.col(ORDER_SPLIT), F.col(ORDER_ROW)]
-    if priority is not None:
-        parts.insert(0, priority if isinstance(priority, Column) else F.lit(priority))
-    return F.struct(*parts)
-
-
 def _segment_bound(df: DataFrame) -> int:
     """Upper bound on (file, split) segments: one per file plus one per extra split."""
     return len(df.inputFiles()) + df.rdd.getNumPartitions()
@@ -55,8 +47,8 @@ def with_surrogate_key(df: DataFrame, name: str, max_broadcast_segments: int = M
 def first_by_order(df: DataFrame, keys: Sequence[str], values: Sequence[str], order: Column) -> DataFrame:
     """One row per key: the values of the key's earliest row by `order`, even when null.
 
-    `min_by` is a regular aggregate, so it is combined map-side before the shuffle and a
-    key holding a large share of the rows costs no more than any other.
+    `min_by` over a struct buffers variable-width values, which Spark aggregates by sorting,
+    so apply it to frames already reduced to few rows per key.
     """
     picked = df.groupBy(*keys).agg(F.min_by(F.struct(*values), order).alias("_first"))
     return picked.select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values])

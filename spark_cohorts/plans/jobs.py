@@ -79,14 +79,19 @@ def validate_raw_extracts(spark: SparkSession, source_dir: str, fmt: str = "parq
 # Cohorts
 
 
-def _cohort_inputs(spark: SparkSession, source_dir: str, fmt: str):
+def _cohort_inputs(spark: SparkSession, source_dir: str, fmt: str, keyed: bool = False):
+    """dim_patients, condition facts and dim_clinical_codes over the raw extracts.
+
+    Cohorts never read condition_id, so unless `keyed` the conditions come without it.
+    """
     raw = _raw(spark, source_dir, fmt, ["patients", "conditions", "observations"])
-    tables = star_schema(raw, ["dim_patients", "fact_conditions", "dim_clinical_codes"])
-    return tables["dim_patients"], tables["fact_conditions"], tables["dim_clinical_codes"]
+    tables = star_schema(raw, ["dim_patients", "dim_clinical_codes"])
+    conditions = facts.fact_conditions(raw["conditions"]) if keyed else facts.condition_records(raw["conditions"])
+    return tables["dim_patients"], conditions, tables["dim_clinical_codes"]
 
 
 def patient_diagnoses(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    return cohorts.patient_diagnoses(*_cohort_inputs(spark, source_dir, fmt))
+    return cohorts.patient_diagnoses(*_cohort_inputs(spark, source_dir, fmt, keyed=True))
 
 
 def diagnosis_cohort(
@@ -140,9 +145,15 @@ def reload_warehouse(
 # Quality rules
 
 
-def _tables(spark: SparkSession, source_dir: str, fmt: str):
-    raw = read_extracts(spark, source_dir, fmt)
-    return raw, star_schema(raw)
+def _tables(spark: SparkSession, source_dir: str, fmt: str, job: str):
+    """The raw extracts and the seven tables staged once under a fresh work folder.
+
+    Rules that read several tables, or one table several times, then scan compact Parquet
+    instead of re-deriving keys and dictionaries from the extracts for every rule.
+    """
+    stage = f"{new_work_dir(spark, job)}/staged"
+    _build_star_schema(spark, source_dir, stage, fmt).collect()
+    return read_extracts(spark, source_dir, fmt), read_staged(spark, stage)
 
 
 def check_future_births(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
@@ -158,22 +169,25 @@ def check_negative_costs(spark: SparkSession, source_dir: str, fmt: str = "parqu
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    return quality.check_primary_keys(_tables(spark, source_dir, fmt)[1])
+    return quality.check_primary_keys(_tables(spark, source_dir, fmt, "check_primary_keys")[1])
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    return quality.check_foreign_keys(_tables(spark, source_dir, fmt)[1])
+    return quality.check_foreign_keys(_tables(spark, source_dir, fmt, "check_foreign_keys")[1])
 
 
 def check_types(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    raw, tables = _tables(spark, source_dir, fmt)
+    raw, tables = _tables(spark, source_dir, fmt, "check_types")
     return quality.check_types(raw, tables)
 
 
 def quality_gate(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
-    """The six-rule report. `operators.quality.enforce_gate` raises on it when a rule failed;
-    the daily refresh does so before publishing anything."""
-    raw, tables = _tables(spark, source_dir, fmt)
+    """The six-rule report over the staged tables.
+
+    `operators.quality.enforce_gate` raises on this report when a rule failed; the daily
+    refresh does so before publishing anything, so this job itself publishes nothing.
+    """
+    raw, tables = _tables(spark, source_dir, fmt, "quality_gate")
     return quality.quality_report(raw, tables, run_date(spark, as_of))
 
 
