@@ -74,6 +74,11 @@ def fact_observations_columns() -> list[Column]:
     ]
 
 
+def fact_observations_unkeyed(observations: DataFrame) -> DataFrame:
+    """fact_observations without observation_id, for roll-ups that never read the key."""
+    return observations.select(*fact_observations_columns())
+
+
 def fact_observations(observations: DataFrame) -> DataFrame:
     """Measurements numbered 1 to n in input order; VALUE split into a number or a text by TYPE."""
     keyed = with_surrogate_key(observations, "observation_id")

@@ -54,3 +54,57 @@ def approx_patients_by_state(registry: DataFrame) -> DataFrame:
     return registry.groupBy("state").agg(
         F.approx_count_distinct("patient_id", DISTINCT_RSD).alias("approx_patients")
     )
+
+
+def provider_workload(fact_encounters: DataFrame, dim_providers: DataFrame) -> DataFrame:
+    """Visits, distinct patients and claim cost per provider, with the provider's details.
+
+    Visits are aggregated per provider id first, combined map-side, so a provider holding a
+    large share of all visits is one row per task before the shuffle; only then is the small
+    per-provider result joined to the provider dimension. Visits with no provider id form
+    one group with null details; ids with no provider row keep null details too.
+    """
+    per_provider = fact_encounters.groupBy("provider_id").agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.countDistinct("patient_id").alias("patients"),
+        F.sum("total_cost").alias("total_cost"),
+    )
+    providers = dim_providers.filter(F.col("provider_id").isNotNull()).groupBy("provider_id").agg(
+        F.min("name").alias("name"),
+        F.min("specialty").alias("specialty"),
+        F.min("organization_id").alias("organization_id"),
+    )
+    return per_provider.join(providers, "provider_id", "left").select(
+        "provider_id", "name", "specialty", "organization_id", "encounters", "patients", "total_cost"
+    )
+
+
+def registry_onset_by_year(registry: DataFrame) -> DataFrame:
+    """Registry patients by the year of their earliest known onset (unknown days excluded).
+
+    Each patient's first onset key is found with a map-side combined minimum, then patients
+    are counted per year: two small aggregates, no window.
+    """
+    known = registry.filter(F.col("patient_id").isNotNull() & (F.col("start_date_id") != F.lit(19000101)))
+    first = known.groupBy("patient_id").agg(F.min("start_date_id").alias("_first"))
+    return first.groupBy((F.col("_first") / 10000).cast("int").alias("onset_year")).agg(
+        F.count(F.lit(1)).alias("new_patients")
+    )
+
+
+def lab_value_summary(fact_observations: DataFrame) -> DataFrame:
+    """Per observation code and unit: count, mean, deviation, range and approximate median.
+
+    One pass over the numeric measurements; every statistic combines map-side, so the code
+    holding the largest share of rows costs no more than any other.
+    """
+    numeric = fact_observations.filter(F.col("numeric_value").isNotNull())
+    return numeric.groupBy("observation_code", "units").agg(
+        F.count(F.lit(1)).alias("values"),
+        F.countDistinct("patient_id").alias("patients"),
+        F.avg("numeric_value").alias("mean"),
+        F.stddev_pop("numeric_value").alias("std"),
+        F.min("numeric_value").alias("min"),
+        F.max("numeric_value").alias("max"),
+        F.percentile_approx("numeric_value", 0.5, QUANTILE_ACCURACY).alias("approx_median"),
+    )

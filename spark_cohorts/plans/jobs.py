@@ -324,3 +324,23 @@ def run_daily_refresh(
     return daily_refresh.run_daily_refresh(
         spark, source_dir, work_dir or new_work_dir(spark, "daily"), run_date(spark, as_of), seed, fmt=fmt
     )
+
+
+# Further roll-ups for dashboards
+
+
+def provider_workload(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Visits, distinct patients and claim cost per provider."""
+    raw = _raw(spark, source_dir, fmt, ["encounters", "providers"])
+    return rollups.provider_workload(facts.fact_encounters(raw["encounters"]), dimensions.dim_providers(raw["providers"]))
+
+
+def registry_onset_by_year(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
+    """Diabetes registry patients counted by the year of their first known diagnosis."""
+    return rollups.registry_onset_by_year(diabetes_registry(spark, source_dir, as_of, fmt))
+
+
+def lab_value_summary(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Distribution of numeric measurements per observation code and unit."""
+    raw = _raw(spark, source_dir, fmt, ["observations"])
+    return rollups.lab_value_summary(facts.fact_observations_unkeyed(raw["observations"]))

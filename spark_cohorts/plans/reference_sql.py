@@ -490,6 +490,30 @@ RELOAD_WAREHOUSE_SQL = (
     _with(*_ALL_TABLES, _TABLE_COUNTS) + "SELECT table_name, 'loaded' AS status, row_count FROM table_counts"
 )
 
+PROVIDER_WORKLOAD_SQL = (
+    _with(FACT_ENCOUNTERS, DIM_PROVIDERS)
+    + """
+, per_provider AS (
+  SELECT provider_id, count(*) AS encounters, count(DISTINCT patient_id) AS patients, sum(total_cost) AS total_cost
+  FROM fact_encounters GROUP BY provider_id
+), providers AS (
+  SELECT provider_id, min(name) AS name, min(specialty) AS specialty, min(organization_id) AS organization_id
+  FROM dim_providers WHERE provider_id IS NOT NULL GROUP BY provider_id
+)
+SELECT w.provider_id, p.name, p.specialty, p.organization_id, w.encounters, w.patients, w.total_cost
+FROM per_provider w LEFT JOIN providers p ON w.provider_id = p.provider_id
+"""
+)
+
+REGISTRY_ONSET_BY_YEAR_SQL = f"""
+WITH registry AS ({DIABETES_REGISTRY_SQL}),
+first_onset AS (
+  SELECT patient_id, min(start_date_id) AS first_key FROM registry
+  WHERE patient_id IS NOT NULL AND start_date_id <> 19000101 GROUP BY patient_id
+)
+SELECT CAST(first_key // 10000 AS INTEGER) AS onset_year, count(*) AS new_patients FROM first_onset GROUP BY 1
+"""
+
 # Job name -> the statement stating its result.
 QUERIES: dict[str, str] = {
     "validate_raw_extracts": VALIDATE_RAW_EXTRACTS_SQL,
@@ -521,4 +545,6 @@ QUERIES: dict[str, str] = {
     "encounter_date_bounds": ENCOUNTER_DATE_BOUNDS_SQL,
     "encounter_calendar": ENCOUNTER_CALENDAR_SQL,
     "patient_diagnoses": PATIENT_DIAGNOSES_SQL,
+    "provider_workload": PROVIDER_WORKLOAD_SQL,
+    "registry_onset_by_year": REGISTRY_ONSET_BY_YEAR_SQL,
 }

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,11 +77,26 @@ def read_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def write_staged(tables: Mapping[str, DataFrame], stage_dir: str, fmt: str = "parquet") -> None:
-    """Write every given table to `<stage_dir>/<table>`, in load order."""
-    for name in LOAD_ORDER:
-        if name in tables:
+def write_staged(
+    tables: Mapping[str, DataFrame], stage_dir: str, fmt: str = "parquet", concurrent: int = len(LOAD_ORDER)
+) -> None:
+    """Write every given table to `<stage_dir>/<table>`.
+
+    The tables are independent of each other, so their writes are submitted as concurrent
+    Spark jobs (up to `concurrent` at once); the scheduler interleaves their tasks, so a
+    table whose last tasks straggle does not leave the cluster idle. Any failed write raises.
+    """
+    names = [name for name in LOAD_ORDER if name in tables]
+    if concurrent <= 1:
+        for name in names:
             write_table(tables[name], name, f"{stage_dir.rstrip('/')}/{name}", fmt)
+        return
+    with ThreadPoolExecutor(max_workers=min(concurrent, len(names))) as pool:
+        futures = [
+            pool.submit(write_table, tables[name], name, f"{stage_dir.rstrip('/')}/{name}", fmt) for name in names
+        ]
+        for future in futures:
+            future.result()
 
 
 def read_staged(
