@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_cohorts.sources.extracts import ORDER_FILE, ORDER_ROW, ORDER_SPLIT
+from spark_cohorts.sources.extracts import ORDER_COLUMNS, ORDER_FILE, ORDER_ROW, ORDER_SPLIT, with_input_order
 
 MAX_BROADCAST_SEGMENTS = 2_000_000
 
@@ -28,7 +28,11 @@ def _segment_bound(df: DataFrame) -> int:
 
 
 def with_surrogate_key(df: DataFrame, name: str, max_broadcast_segments: int = MAX_BROADCAST_SEGMENTS) -> DataFrame:
-    """Add `name`: 1 to n in input order over every row, repeated rows included."""
+    """Add `name`: 1 to n in input order over every row, repeated rows included.
+
+    `df` is a frame read from extract files (see `sources.extracts.with_input_order`).
+    """
+    df = with_input_order(df)
     seg = [ORDER_FILE, ORDER_SPLIT]
     segments = df.groupBy(*seg).agg(F.count(F.lit(1)).alias("_seg_rows"), F.min(ORDER_ROW).alias("_seg_first"))
     before = Window.orderBy(*seg).rowsBetween(Window.unboundedPreceding, -1)
@@ -41,7 +45,7 @@ def with_surrogate_key(df: DataFrame, name: str, max_broadcast_segments: int = M
         offsets = F.broadcast(offsets)
     keyed = df.join(offsets, seg, "inner")
     key = (F.col("_seg_offset") + (F.col(ORDER_ROW) - F.col("_seg_first")) + F.lit(1)).cast("long")
-    return keyed.withColumn(name, key).drop("_seg_first", "_seg_offset")
+    return keyed.withColumn(name, key).drop("_seg_first", "_seg_offset", *ORDER_COLUMNS)
 
 
 def first_by_order(df: DataFrame, keys: Sequence[str], values: Sequence[str], order: Column) -> DataFrame:

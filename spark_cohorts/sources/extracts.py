@@ -1,16 +1,20 @@
 """Reading the five raw medical-record extracts.
 
 Extracts are read by header name with every value as text; extra columns are ignored and
-a missing extract or column is an error. Each row also gets three hidden columns that pin
-down input order (files in path order, rows in file order), taken at the scan because Spark
-itself promises no row order:
+a missing extract or column is an error.
+
+Operators that depend on input order (files in path order, rows in file order) call
+`with_input_order`, which adds three columns taken from the scan's file metadata, because
+Spark itself promises no row order:
 
 - `_src_file`: the file the row came from,
 - `_src_split`: the byte offset of the file split (0 for Parquet, whose row index is per file),
 - `_src_row`: the row's position, consecutive within a (file, split) segment.
 
 Parquet uses the exact `_metadata.row_index`; CSV uses the split offset plus
-`monotonically_increasing_id()`, which is consecutive within a split.
+`monotonically_increasing_id()`, which is consecutive within a split. The columns are added
+only where they are used: a referenced but unused `_metadata` struct is not pruned from
+the scan.
 """
 
 from __future__ import annotations
@@ -49,6 +53,21 @@ def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def with_input_order(df: DataFrame) -> DataFrame:
+    """Add the input-order columns to a frame read straight from extract files.
+
+    Call it on the frame as read (projections are fine, filters are not), before any
+    shuffle. Frames that already carry the columns are returned unchanged.
+    """
+    if ORDER_FILE in df.columns:
+        return df
+    try:
+        fields = df.select("_metadata").schema[0].dataType.fieldNames()
+    except AnalysisException as exc:
+        raise ValueError("input order needs a frame read from files") from exc
+    return _with_order(df, "parquet" if "row_index" in fields else "csv")
+
+
 def _with_order(df: DataFrame, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return df.withColumns(
@@ -75,7 +94,7 @@ def read_extract(
     name: str | None = None,
     csv_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """One raw extract as text columns plus the input-order columns.
+    """One raw extract as text columns.
 
     Raises ExtractError when the path is absent or a required header name is missing.
     """
@@ -95,7 +114,7 @@ def read_extract(
     casts = {f.name: F.col(f.name).cast("string") for f in df.schema.fields if not isinstance(f.dataType, T.StringType)}
     if casts:
         df = df.withColumns(casts)
-    return _with_order(df, fmt)
+    return df
 
 
 def read_extracts(

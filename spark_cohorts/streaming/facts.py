@@ -82,7 +82,7 @@ def start_observation_fact_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Write every arriving observation row as a fact_observations row with a stable key."""
-    rows = extract_stream(spark, source, "observations", fmt, max_files_per_trigger=max_files_per_trigger)
+    rows = extract_stream(spark, source, "observations", fmt, max_files_per_trigger=max_files_per_trigger, ordered=True)
     writer = rows.writeStream.foreachBatch(observation_batch_writer(sink_dir)).option(
         "checkpointLocation", checkpoint_dir
     )

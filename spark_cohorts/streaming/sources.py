@@ -21,8 +21,9 @@ def extract_stream(
     fmt: str = "parquet",
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
-    """A streaming DataFrame of one extract's rows as text, with input-order columns.
+    """A streaming DataFrame of one extract's rows as text, with input-order columns if `ordered`.
 
     Parquet needs only the required columns (matched by name). CSV binds columns by
     position, so pass the file's full header as `schema` when it has extra columns.
@@ -33,6 +34,8 @@ def extract_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "parquet":
+        if not ordered:
+            return reader.parquet(source)
         return reader.parquet(source).withColumns(
             {
                 ORDER_FILE: F.col("_metadata.file_path"),
@@ -41,6 +44,8 @@ def extract_stream(
             }
         )
     if fmt == "csv":
+        if not ordered:
+            return reader.options(**CSV_READ_OPTIONS).csv(source)
         return reader.options(**CSV_READ_OPTIONS).csv(source).withColumns(
             {
                 ORDER_FILE: F.col("_metadata.file_path"),
