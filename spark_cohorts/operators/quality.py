@@ -18,7 +18,7 @@ from spark_cohorts.functions.dates import as_date, iso_date, leading_iso_date
 from spark_cohorts.functions.numbers import parse_number, to_money
 from spark_cohorts.functions.text import blank_to_null, present
 from spark_cohorts.operators.dimensions import dim_patients_columns
-from spark_cohorts.operators.facts import fact_conditions_columns, fact_encounters_columns, fact_observations_columns
+from spark_cohorts.operators.facts import fact_encounters_columns
 from spark_cohorts.operators.joins import MAX_BROADCAST_DAYS, bounded_broadcast
 from spark_cohorts.schemas import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, text_columns, text_limit
 
@@ -134,9 +134,9 @@ def _too_long(columns: list[str]) -> tuple[list[Column], list[tuple[str, str]]]:
 def check_types(raw: Mapping[str, DataFrame], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Values the typed warehouse would reject: over-long text, unusable costs, malformed dates.
 
-    Row-level tables are checked straight from the raw extracts (one pass each, the warehouse
-    columns computed in the same projection as the raw flags); the code dictionary is checked
-    on its built table.
+    Patients and encounters are checked from the raw extracts, one pass each, because their
+    rules need the raw text beside the warehouse columns. The other tables need only length
+    limits and are read from `tables`.
     """
     parts = []
 
@@ -178,13 +178,11 @@ def check_types(raw: Mapping[str, DataFrame], tables: Mapping[str, DataFrame]) -
         rules.append((column, "bad_date"))
     parts.append(_rule_rows("fact_encounters", enc.agg(*aggs), rules))
 
-    # fact_conditions and fact_observations: text lengths need no surrogate key.
-    cond = raw["conditions"].select(*fact_conditions_columns())
-    aggs, rules = _too_long(text_columns("fact_conditions"))
-    parts.append(_rule_rows("fact_conditions", cond.agg(*aggs), rules))
-    obs = raw["observations"].select(*fact_observations_columns())
-    aggs, rules = _too_long(text_columns("fact_observations"))
-    parts.append(_rule_rows("fact_observations", obs.agg(*aggs), rules))
+    # fact_conditions and fact_observations: only text lengths, read from the built tables
+    # (staged Parquet in a pipeline), so the largest extract is not scanned again.
+    for table in ("fact_conditions", "fact_observations"):
+        aggs, rules = _too_long(text_columns(table))
+        parts.append(_rule_rows(table, tables[table].agg(*aggs), rules))
     return _union(parts)
 
 
