@@ -19,13 +19,8 @@ from spark_cohorts.functions.numbers import parse_number, to_money
 from spark_cohorts.functions.text import blank_to_null, present
 from spark_cohorts.operators.dimensions import dim_patients_columns
 from spark_cohorts.operators.facts import fact_encounters_columns
-from spark_cohorts.operators.joins import MAX_BROADCAST_DAYS, bounded_broadcast
 from spark_cohorts.schemas import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, text_columns, text_limit
 
-# Parents small enough by construction to broadcast after a count check.
-_SMALL_PARENTS = {"dim_date": MAX_BROADCAST_DAYS, "dim_providers": 1_000_000, "dim_clinical_codes": 500_000}
-
-
 class QualityGateError(RuntimeError):
     """Raised after the report when any rule found violations; nothing may be published."""
 
@@ -65,59 +60,71 @@ def check_negative_costs(encounters: DataFrame) -> DataFrame:
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Key values that are null or carried by more than one row, per table."""
-    parts = []
-    for table in LOAD_ORDER:
-        key = PRIMARY_KEYS[table]
-        counted = tables[table].groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-        parts.append(
-            counted.filter(F.col(key).isNull() | (F.col("row_count") > 1)).select(
-                F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"), "row_count"
-            )
-        )
-    return _union(parts)
-
+    """Key values that are null or carried by more than one row, per table.
 
-def _parent_keys(tables: Mapping[str, DataFrame], parent: str, column: str) -> DataFrame:
-    keys = tables[parent].select(F.col(column).alias("_parent")).filter(F.col("_parent").isNotNull())
-    if parent in _SMALL_PARENTS:
-        return bounded_broadcast(keys.distinct(), _SMALL_PARENTS[parent])
-    return keys
+    All seven key columns go through one aggregate on (table, key as text), combined
+    map-side, so the check is one shuffle however many tables it covers.
+    """
+    keys = _union(
+        [
+            tables[table].select(
+                F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).cast("string").alias("key_value")
+            )
+            for table in LOAD_ORDER
+        ]
+    )
+    counted = keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
+    return counted.filter(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Non-null references naming no parent row: (table, column, value, child rows)."""
-    parents: dict[tuple[str, str], DataFrame] = {}
-    parts = []
-    for child, column, parent, parent_column in FOREIGN_KEYS:
-        if (parent, parent_column) not in parents:
-            parents[(parent, parent_column)] = _parent_keys(tables, parent, parent_column)
-        values = (
-            tables[child]
-            .filter(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("_value"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
+    """Non-null references naming no parent row: (table, column, value, child rows).
+
+    Each child table is scanned once and its references exploded into (column, parent,
+    value) rows; one aggregate counts them, combined map-side so a hot value is one row per
+    task; one anti-join against all parent keys, tagged by parent, finds the orphans.
+    Values compare as text, which is exact for both the text and the integer keys.
+    """
+    by_child: dict[str, list[tuple[str, str]]] = {}
+    for child, column, parent, _ in FOREIGN_KEYS:
+        by_child.setdefault(child, []).append((column, parent))
+    references = []
+    for child, refs in by_child.items():
+        entries = F.array(
+            *[
+                F.struct(
+                    F.lit(column).alias("column_name"),
+                    F.lit(parent).alias("parent"),
+                    F.col(column).cast("string").alias("value"),
+                )
+                for column, parent in refs
+            ]
         )
-        orphans = values.join(parents[(parent, parent_column)], F.col("_value") == F.col("_parent"), "left_anti")
-        parts.append(
-            orphans.select(
-                F.lit(child).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col("_value").cast("string").alias("value"),
-                "row_count",
-            )
+        references.append(
+            tables[child]
+            .select(F.explode(entries).alias("_ref"))
+            .select(F.lit(child).alias("table_name"), "_ref.*")
+            .filter(F.col("value").isNotNull())
         )
-    return _union(parts)
+    counted = _union(references).groupBy("table_name", "column_name", "parent", "value").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+    parents = sorted({(parent, parent_column) for _, _, parent, parent_column in FOREIGN_KEYS})
+    parent_keys = _union(
+        [
+            tables[parent].select(F.lit(parent).alias("parent"), F.col(column).cast("string").alias("value"))
+            for parent, column in parents
+        ]
+    ).filter(F.col("value").isNotNull())
+    orphans = counted.join(parent_keys, ["parent", "value"], "left_anti")
+    return orphans.select("table_name", "column_name", "value", "row_count")
 
 
 def _rule_rows(table: str, counts: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """Unpivot a one-row frame of counts into (table, column, rule, violations) rows > 0."""
-    entries = [
-        F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.col(f"{column}__{rule}").alias("violations"))
-        for column, rule in rules
-    ]
-    rows = counts.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*")
-    return rows.filter(F.col("violations") > 0).select(F.lit(table).alias("table_name"), "column_name", "rule", "violations")
+    pairs = ", ".join(f"'{column}', '{rule}', `{column}__{rule}`" for column, rule in rules)
+    rows = counts.selectExpr(f"stack({len(rules)}, {pairs}) AS (column_name, rule, violations)")
+    return rows.filter("violations > 0").selectExpr(f"'{table}' AS table_name", "column_name", "rule", "violations")
 
 
 def _too_long(columns: list[str]) -> tuple[list[Column], list[tuple[str, str]]]:
@@ -126,7 +133,7 @@ def _too_long(columns: list[str]) -> tuple[list[Column], list[tuple[str, str]]]:
         limit = text_limit(column)
         if limit is None:
             continue
-        aggs.append(F.count_if(F.length(F.col(column)) > limit).alias(f"{column}__too_long"))
+        aggs.append(F.expr(f"count_if(length(`{column}`) > {limit}) AS `{column}__too_long`"))
         rules.append((column, "too_long"))
     return aggs, rules
 
