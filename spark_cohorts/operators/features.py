@@ -3,8 +3,9 @@
 Features are computed for every patient row (repeats included) from one aggregate of the
 visit facts: cost and visit count per patient id, combined map-side so a patient with a
 huge share of the visits is a single row before the shuffle. That aggregate is left-joined
-to the patients on the id. The mean age of the batch, a single number, is attached with a
-one-row broadcast, so no window or global sort is involved.
+to the patients on the id. The mean age of the batch, a single number from a one-column
+aggregate of the patients, is attached with a one-row broadcast, so no window or global
+sort is involved and the join is computed once.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ def with_features(patients: DataFrame, fact_encounters: DataFrame, as_of) -> Dat
             "age": age_fractional(F.col("birth_date"), as_of),
         }
     ).drop("_cost", "_visits")
-    mean_age = joined.agg(F.avg("age").alias("_mean_age"))
+    # Output rows are the patient rows one to one, so their mean age needs only birth dates.
+    mean_age = patients.agg(F.avg(age_fractional(F.col("birth_date"), as_of)).alias("_mean_age"))
     return (
         joined.crossJoin(F.broadcast(mean_age))
         .withColumn("age", F.coalesce(F.col("age"), F.col("_mean_age")))

@@ -344,3 +344,8 @@ def lab_value_summary(spark: SparkSession, source_dir: str, fmt: str = "parquet"
     """Distribution of numeric measurements per observation code and unit."""
     raw = _raw(spark, source_dir, fmt, ["observations"])
     return rollups.lab_value_summary(facts.fact_observations_unkeyed(raw["observations"]))
+
+
+def latest_lab_values(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Each patient's most recent numeric value per observation code and unit."""
+    return rollups.latest_numeric_values(fact_observations(spark, source_dir, fmt))

@@ -514,6 +514,19 @@ first_onset AS (
 SELECT CAST(first_key // 10000 AS INTEGER) AS onset_year, count(*) AS new_patients FROM first_onset GROUP BY 1
 """
 
+LATEST_LAB_VALUES_SQL = (
+    _with(FACT_OBSERVATIONS)
+    + """
+SELECT patient_id, observation_code, units, latest_value, latest_date_id, "values" FROM (
+  SELECT patient_id, observation_code, units, numeric_value AS latest_value, date_id AS latest_date_id,
+         count(*) OVER (PARTITION BY patient_id, observation_code, units) AS "values",
+         row_number() OVER (PARTITION BY patient_id, observation_code, units
+                            ORDER BY date_id DESC, observation_id DESC) AS rk
+  FROM fact_observations WHERE numeric_value IS NOT NULL AND patient_id IS NOT NULL
+) ranked WHERE rk = 1
+"""
+)
+
 # Job name -> the statement stating its result.
 QUERIES: dict[str, str] = {
     "validate_raw_extracts": VALIDATE_RAW_EXTRACTS_SQL,
@@ -547,4 +560,5 @@ QUERIES: dict[str, str] = {
     "patient_diagnoses": PATIENT_DIAGNOSES_SQL,
     "provider_workload": PROVIDER_WORKLOAD_SQL,
     "registry_onset_by_year": REGISTRY_ONSET_BY_YEAR_SQL,
+    "latest_lab_values": LATEST_LAB_VALUES_SQL,
 }
