@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_CODES = 500_000
 # A calendar spans at most years 0001 to 9999, about 3.65 million days.
 MAX_BROADCAST_DAYS = 4_000_000
-MAX_BROADCAST_PROVIDERS = 1_000_000
 
 
 def has_checkpoint_dir(df: DataFrame) -> bool:
