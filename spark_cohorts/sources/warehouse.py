@@ -14,8 +14,9 @@ import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from spark_cohorts.schemas import LOAD_ORDER, WAREHOUSE_SCHEMAS
+from spark_cohorts.schemas import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, WAREHOUSE_SCHEMAS, text_limit
 from spark_cohorts.sources.staged import conform, path_exists, read_table
 
 log = logging.getLogger(__name__)
@@ -124,5 +125,48 @@ def _jdbc_count(spark: SparkSession, url: str, table: str, props: dict[str, str]
         return None
 
 
-def warehouse_columns(table: str) -> list[str]:
-    return [f.name for f in WAREHOUSE_SCHEMAS[table].fields]
+def create_warehouse_schema(spark: SparkSession, publish_dir: str, names: Iterable[str] = LOAD_ORDER) -> DataFrame:
+    """Drop and recreate each published Parquet table empty, with its warehouse types.
+
+    Repeatable: running it twice leaves the same seven empty tables. Returns one row per
+    table with its row count afterwards (0).
+    """
+    rows = []
+    for name in names:
+        target = f"{publish_dir.rstrip('/')}/{name}"
+        spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]).write.mode("overwrite").parquet(target)
+        rows.append((name, "created", read_table(spark, name, target).count()))
+    return _report(spark, rows)
+
+
+def _sql_type(table: str, field) -> str:
+    dtype = field.dataType
+    if isinstance(dtype, T.StringType):
+        limit = text_limit(field.name)
+        return "TEXT" if limit is None else f"VARCHAR({limit})"
+    if isinstance(dtype, T.DecimalType):
+        return f"DECIMAL({dtype.precision},{dtype.scale})"
+    return {
+        T.IntegerType: "INTEGER",
+        T.LongType: "BIGINT",
+        T.DoubleType: "DOUBLE PRECISION",
+        T.DateType: "DATE",
+        T.BooleanType: "BOOLEAN",
+    }[type(dtype)]
+
+
+def warehouse_ddl() -> list[str]:
+    """CREATE TABLE statements for a relational warehouse, with primary and foreign keys.
+
+    Dimensions come before the facts that reference them; run them with the database's own
+    client before `load_jdbc_warehouse`, which expects the tables to exist.
+    """
+    statements = []
+    for table in LOAD_ORDER:
+        columns = [f"    {f.name} {_sql_type(table, f)}" for f in WAREHOUSE_SCHEMAS[table].fields]
+        columns.append(f"    PRIMARY KEY ({PRIMARY_KEYS[table]})")
+        for child, column, parent, parent_column in FOREIGN_KEYS:
+            if child == table:
+                columns.append(f"    FOREIGN KEY ({column}) REFERENCES {parent} ({parent_column})")
+        statements.append(f"CREATE TABLE {table} (\n" + ",\n".join(columns) + "\n)")
+    return statements
