@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from spark_cohorts.sources.extracts import ORDER_COLUMNS, ORDER_FILE, ORDER_ROW, ORDER_SPLIT, with_input_order
 
-MAX_BROADCAST_SEGMENTS = 2_000_000
+# One offsets row per (file, split): about 100 bytes each, so a million segments is ~100 MB.
+MAX_BROADCAST_SEGMENTS = 1_000_000
 
 
 def _segment_bound(df: DataFrame) -> int:

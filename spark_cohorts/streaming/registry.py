@@ -29,9 +29,6 @@ from spark_cohorts.operators.facts import fact_conditions_columns
 from spark_cohorts.operators.joins import MAX_BROADCAST_CODES, bounded_broadcast
 from spark_cohorts.streaming.sources import extract_stream
 
-DEFAULT_PATIENT_PARTITIONS = 64
-
-
 def _cohort_patients(dim_patients: DataFrame, as_of, partitions: int) -> DataFrame:
     rows = dim_patients.filter(F.col("patient_id").isNotNull()).select(
         "patient_id",
@@ -59,7 +56,7 @@ def start_cohort_stream(
     fmt: str = "parquet",
     available_now: bool = False,
     interval: str | None = None,
-    patient_partitions: int = DEFAULT_PATIENT_PARTITIONS,
+    patient_partitions: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream; the sink folder accumulates each distinct cohort row once."""
@@ -69,7 +66,8 @@ def start_cohort_stream(
         ),
         MAX_BROADCAST_CODES,
     )
-    patients = _cohort_patients(dim_patients, as_of, patient_partitions)
+    partitions = patient_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    patients = _cohort_patients(dim_patients, as_of, partitions)
     records = extract_stream(spark, conditions_source, "conditions", fmt, max_files_per_trigger=max_files_per_trigger)
     triples = (
         records.select(*fact_conditions_columns())
