@@ -66,3 +66,28 @@ def test_attach_replaces_scores_and_is_idempotent(spark, sf0001):
     again = attach_risk_score(merged, merged)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
     assert all(r.risk_score is not None for r in merged.filter("patient_id IS NOT NULL").collect())
+
+
+def test_scores_match_a_numpy_recomputation(spark, sf0001):
+    terms = {r.term: r for r in jobs.train_risk_model(spark, sf0001, as_of=AS_OF).collect()}
+    feats = jobs.patient_features(spark, sf0001, as_of=AS_OF).collect()
+    z = np.array(
+        [[(r[f] - terms[f].mean) / terms[f].std for f in FEATURES] for r in feats], dtype=float
+    )
+    w = np.array([terms[f].coefficient for f in FEATURES])
+    expected = 1.0 / (1.0 + np.exp(-(terms["intercept"].coefficient + z @ w)))
+    scored = jobs.score_patients(spark, sf0001, as_of=AS_OF).collect()
+    assert sorted(r.risk_score for r in scored) == pytest.approx(sorted(expected.tolist()), abs=1e-12)
+
+
+def test_scored_registry_is_the_registry_with_current_scores(spark, sf0001):
+    plain = jobs.diabetes_registry(spark, sf0001, as_of=AS_OF).collect()
+    scored = jobs.scored_diabetes_registry(spark, sf0001, as_of=AS_OF).collect()
+    scores = {r.patient_id: r.risk_score for r in jobs.score_patients(spark, sf0001, as_of=AS_OF).collect()}
+    assert len(scored) == len(plain)
+    assert all(0.0 < r.risk_score < 1.0 for r in scored)
+    assert sorted((r.patient_id, r.diagnosis or "", r.start_date_id) for r in scored) == sorted(
+        (r.patient_id, r.diagnosis or "", r.start_date_id) for r in plain
+    )
+    for r in scored:
+        assert r.risk_score == pytest.approx(scores[r.patient_id], abs=1e-12)
