@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_cohorts.operators.features import FEATURES, feature_statistics
+from spark_cohorts.operators.features import FEATURES
 
 SCALED = tuple(f"{name}_z" for name in FEATURES)
 PROBABILITY = "probability"
@@ -72,16 +72,16 @@ def train_risk_model(examples: DataFrame, label: str = "label") -> RiskModel:
     """
     data = examples.select(*FEATURES, F.col(label).cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = {r["feature"]: r for r in feature_statistics(data).collect()}
-        summary = data.agg(
-            F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("age").alias("aged")
-        ).first()
+        aggs = [F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("age").alias("aged")]
+        for name in FEATURES:
+            aggs += [F.avg(name).alias(f"{name}__mean"), F.stddev_pop(name).alias(f"{name}__std")]
+        summary = data.agg(*aggs).first()
         if summary["n"] == 0 or summary["aged"] == 0:
             raise TrainingError("no example has a known age")
         if summary["lo"] == summary["hi"]:
             raise TrainingError(f"labels hold a single class ({summary['lo']})")
-        means = {name: float(stats[name]["mean"]) for name in FEATURES}
-        stds = {name: float(stats[name]["std"]) for name in FEATURES}
+        means = {name: float(summary[f"{name}__mean"]) for name in FEATURES}
+        stds = {name: float(summary[f"{name}__std"]) or 1.0 for name in FEATURES}
         pipeline = Pipeline(
             stages=[
                 scaling_stage(means, stds),

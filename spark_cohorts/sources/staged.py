@@ -124,17 +124,16 @@ def multiset_equal(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> DataFrame:
-    """Write each table as one headered CSV folder, read it back typed, compare as multisets.
+    """Write each table as one headered CSV folder (concurrently), read it back typed, compare.
 
     Returns one row per table: table_name, row_count (rows read back) and round_trip_equal.
     """
+    write_staged(tables, export_dir, "csv")
     parts = []
     for name in LOAD_ORDER:
         if name not in tables:
             continue
-        path = f"{export_dir.rstrip('/')}/{name}"
-        write_table(tables[name], name, path, "csv")
-        back = read_table(spark, name, path, "csv")
+        back = read_table(spark, name, f"{export_dir.rstrip('/')}/{name}", "csv")
         counted = back.agg(F.count(F.lit(1)).alias("row_count"))
         equal = multiset_equal(conform(tables[name], name), back)
         parts.append(
