@@ -66,9 +66,14 @@ def dim_providers(providers: DataFrame) -> DataFrame:
     )
 
 
-def dim_clinical_codes(conditions: DataFrame, observations: DataFrame) -> DataFrame:
+def dim_clinical_codes(conditions: DataFrame, observations: DataFrame | None) -> DataFrame:
     """One row per distinct code over conditions and observations.
 
+    With `observations=None` the dictionary covers the condition codes only. For anything
+    joined on condition codes (cohorts, diagnoses) that is the same dictionary: a code that
+    occurs in conditions always takes its description from conditions, and codes seen only
+    in observations never match a condition. It spares a scan of the largest extract.
+
     The description is that of the code's first conditions row in input order, or of its
     first observations row when the code never occurs in conditions; a null description on
     that row is kept. The vocabulary follows the winning source.
@@ -88,7 +93,10 @@ def dim_clinical_codes(conditions: DataFrame, observations: DataFrame) -> DataFr
             (F.lit(source).cast("long") * F.lit(SOURCE_ORDER_STRIDE) + F.col("_k")).alias("_order"),
         )
 
-    both = tagged(conditions, 0).unionByName(tagged(observations, 1)).filter(F.col("code").isNotNull())
+    both = tagged(conditions, 0)
+    if observations is not None:
+        both = both.unionByName(tagged(observations, 1))
+    both = both.filter(F.col("code").isNotNull())
     pairs = both.groupBy("code", "description", "source").agg(F.min("_order").alias("_order"))
     first = first_by_order(pairs, ["code"], ["description", "source"], F.col("_order"))
     return first.select(
@@ -121,11 +129,14 @@ def encounter_calendar(encounters: DataFrame) -> DataFrame:
     return calendar(encounter_date_bounds(encounters))
 
 
-def fact_date_bounds(encounters: DataFrame, conditions: DataFrame, observations: DataFrame) -> DataFrame:
-    """One row: the earliest and latest valid date any fact table refers to.
+def fact_date_bounds(
+    encounters: DataFrame, conditions: DataFrame | None, observations: DataFrame | None
+) -> DataFrame:
+    """One row: the earliest and latest valid date any given fact table refers to.
 
     Each table is reduced to one row by its own global aggregate (combined map-side), so the
-    three scans run in parallel and only three rows meet at the end.
+    scans run in parallel and only one row per table meets at the end. Tables passed as None
+    are left out, for a calendar that only has to cover the others.
     """
 
     def span(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -134,17 +145,23 @@ def fact_date_bounds(encounters: DataFrame, conditions: DataFrame, observations:
         hi = F.greatest(*days) if len(days) > 1 else days[0]
         return df.agg(F.min(lo).alias("lo"), F.max(hi).alias("hi"))
 
-    spans = span(encounters, ["START", "STOP"]).unionByName(span(conditions, ["START"])).unionByName(
-        span(observations, ["DATE"])
-    )
+    spans = span(encounters, ["START", "STOP"])
+    if conditions is not None:
+        spans = spans.unionByName(span(conditions, ["START"]))
+    if observations is not None:
+        spans = spans.unionByName(span(observations, ["DATE"]))
     return spans.agg(
         F.coalesce(F.min("lo"), F.lit(DEFAULT_FIRST_DAY)).alias("first_day"),
         F.coalesce(F.max("hi"), F.lit(DEFAULT_LAST_DAY)).alias("last_day"),
     )
 
 
-def dim_date(encounters: DataFrame, conditions: DataFrame, observations: DataFrame) -> DataFrame:
-    """Every day between the earliest and latest fact date, plus the 1900-01-01 unknown-date row."""
+def dim_date(encounters: DataFrame, conditions: DataFrame | None, observations: DataFrame | None) -> DataFrame:
+    """Every day between the earliest and latest fact date, plus the 1900-01-01 unknown-date row.
+
+    Passing None for conditions or observations gives the calendar that covers the other
+    tables' dates, enough for a roll-up of encounters and cheaper to build.
+    """
     bounds = fact_date_bounds(encounters, conditions, observations)
     unknown = F.lit(UNKNOWN_DATE)
     sentinel = bounds.filter(~unknown.between(F.col("first_day"), F.col("last_day"))).select(

@@ -18,7 +18,6 @@ from spark_cohorts.operators import cohorts, dimensions, facts, features, qualit
 from spark_cohorts.operators.joins import materialize
 from spark_cohorts.plans import daily_refresh, risk_model, scoring
 from spark_cohorts.plans.star_schema import build_star_schema as _build_star_schema
-from spark_cohorts.plans.star_schema import star_schema
 from spark_cohorts.session import new_work_dir, run_date
 from spark_cohorts.sources.extracts import read_extracts
 from spark_cohorts.sources.extracts import validate_raw_extracts as _validate
@@ -80,14 +79,16 @@ def validate_raw_extracts(spark: SparkSession, source_dir: str, fmt: str = "parq
 
 
 def _cohort_inputs(spark: SparkSession, source_dir: str, fmt: str, keyed: bool = False):
-    """dim_patients, condition facts and dim_clinical_codes over the raw extracts.
+    """dim_patients, condition facts and the code dictionary over the raw extracts.
 
-    Cohorts never read condition_id, so unless `keyed` the conditions come without it.
+    Cohorts join codes on condition codes only, so the dictionary is built from conditions
+    (see `dimensions.dim_clinical_codes`); the observations extract must exist but is not
+    scanned. Cohorts never read condition_id, so unless `keyed` the conditions come without it.
     """
     raw = _raw(spark, source_dir, fmt, ["patients", "conditions", "observations"])
-    tables = star_schema(raw, ["dim_patients", "dim_clinical_codes"])
+    codes = dimensions.dim_clinical_codes(raw["conditions"], None)
     conditions = facts.fact_conditions(raw["conditions"]) if keyed else facts.condition_records(raw["conditions"])
-    return tables["dim_patients"], conditions, tables["dim_clinical_codes"]
+    return dimensions.dim_patients(raw["patients"]), conditions, codes
 
 
 def patient_diagnoses(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -195,9 +196,15 @@ def quality_gate(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "p
 
 
 def monthly_encounter_costs(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Visits, patients and costs per start month, through the calendar.
+
+    Encounter date keys lie within the encounter dates' own span or are the unknown-date
+    key, so the calendar covering encounters gives the same months as the full date
+    dimension without scanning conditions and observations.
+    """
     raw = _raw(spark, source_dir, fmt, ["encounters", "conditions", "observations"])
-    tables = star_schema(raw, ["fact_encounters", "dim_date"])
-    return rollups.monthly_encounter_costs(tables["fact_encounters"], tables["dim_date"])
+    calendar = dimensions.dim_date(raw["encounters"], None, None)
+    return rollups.monthly_encounter_costs(facts.fact_encounters(raw["encounters"]), calendar)
 
 
 def approx_cost_quantiles_by_class(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
