@@ -18,6 +18,7 @@ from spark_cohorts.operators import cohorts, dimensions, facts, features, qualit
 from spark_cohorts.operators.joins import materialize
 from spark_cohorts.plans import daily_refresh, risk_model, scoring
 from spark_cohorts.plans.star_schema import build_star_schema as _build_star_schema
+from spark_cohorts.plans.star_schema import star_schema
 from spark_cohorts.session import new_work_dir, run_date
 from spark_cohorts.sources.extracts import read_extracts
 from spark_cohorts.sources.extracts import validate_raw_extracts as _validate
@@ -149,8 +150,8 @@ def reload_warehouse(
 def _tables(spark: SparkSession, source_dir: str, fmt: str, job: str):
     """The raw extracts and the seven tables staged once under a fresh work folder.
 
-    Rules that read several tables, or one table several times, then scan compact Parquet
-    instead of re-deriving keys and dictionaries from the extracts for every rule.
+    The gate runs six rules over all tables, so they scan compact staged Parquet instead of
+    re-deriving keys and dictionaries from the extracts for every rule.
     """
     stage = f"{new_work_dir(spark, job)}/staged"
     _build_star_schema(spark, source_dir, stage, fmt).collect()
@@ -169,16 +170,26 @@ def check_negative_costs(spark: SparkSession, source_dir: str, fmt: str = "parqu
     return quality.check_negative_costs(_raw(spark, source_dir, fmt, ["encounters"])["encounters"])
 
 
+def _lazy_tables(spark: SparkSession, source_dir: str, fmt: str):
+    """The raw extracts and the seven tables as lazy plans over them.
+
+    A single rule reads only a few columns of each table, so deriving them in its own plan
+    (column-pruned scans, each table once) is cheaper than writing all tables first.
+    """
+    raw = read_extracts(spark, source_dir, fmt)
+    return raw, star_schema(raw)
+
+
 def check_primary_keys(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    return quality.check_primary_keys(_tables(spark, source_dir, fmt, "check_primary_keys")[1])
+    return quality.check_primary_keys(_lazy_tables(spark, source_dir, fmt)[1])
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    return quality.check_foreign_keys(_tables(spark, source_dir, fmt, "check_foreign_keys")[1])
+    return quality.check_foreign_keys(_lazy_tables(spark, source_dir, fmt)[1])
 
 
 def check_types(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    raw, tables = _tables(spark, source_dir, fmt, "check_types")
+    raw, tables = _lazy_tables(spark, source_dir, fmt)
     return quality.check_types(raw, tables)
 
 
