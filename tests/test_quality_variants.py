@@ -59,3 +59,20 @@ def test_failed_gate_publishes_nothing(spark, tmp_path):
     assert second["data_quality"] == "failed" and second["load"] == "skipped"
     after = {name: sorted(map(tuple, df.collect())) for name, df in read_staged(spark, publish).items()}
     assert after == before
+
+
+def test_rerun_repeats_the_whole_run_with_the_same_outputs(spark, tmp_path):
+    from spark_cohorts.plans.daily_refresh import refresh_paths
+    from spark_cohorts.plans.risk_model import load_risk_model
+
+    folder = write_extracts(str(tmp_path / "clean"))
+    work = str(tmp_path / "work")
+    outputs = []
+    for _ in range(2):
+        report = [tuple(r) for r in run_daily_refresh(spark, folder, work, AS_OF, fmt="csv").collect()]
+        paths = refresh_paths(work)
+        staged = {name: sorted(map(tuple, df.collect())) for name, df in read_staged(spark, paths["stage"]).items()}
+        model = load_risk_model(spark, paths["model"]).stages[-1]
+        outputs.append((report, staged, model.coefficients.toArray().tolist(), model.intercept))
+    assert outputs[0] == outputs[1]
+    assert all(status == "succeeded" for _, status in outputs[0][0])
