@@ -13,12 +13,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and partition
-# counts at runtime and splits skewed join partitions; streaming state (the registry's
-# deduplication) lives in RocksDB, off the JVM heap and spilling to local disk.
+# counts at runtime (also for persisted frames, such as counted broadcast sides) and splits
+# skewed join partitions; streaming state (the registry's deduplication) lives in RocksDB,
+# off the JVM heap and spilling to local disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
