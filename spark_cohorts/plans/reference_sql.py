@@ -527,6 +527,16 @@ SELECT patient_id, observation_code, units, latest_value, latest_date_id, "value
 """
 )
 
+RUN_DAILY_REFRESH_SQL = f"""
+WITH gate AS ({QUALITY_GATE_SQL}),
+failures AS (SELECT sum(violations) > 0 AS failed FROM gate)
+SELECT 'extract_transform' AS step, 'succeeded' AS status
+UNION ALL SELECT 'train_model', 'succeeded'
+UNION ALL SELECT 'score_patients', 'succeeded'
+UNION ALL SELECT 'data_quality', CASE WHEN failed THEN 'failed' ELSE 'succeeded' END FROM failures
+UNION ALL SELECT 'load', CASE WHEN failed THEN 'skipped' ELSE 'succeeded' END FROM failures
+"""
+
 # Job name -> the statement stating its result.
 QUERIES: dict[str, str] = {
     "validate_raw_extracts": VALIDATE_RAW_EXTRACTS_SQL,
@@ -534,6 +544,7 @@ QUERIES: dict[str, str] = {
     "export_staged_csv": EXPORT_STAGED_CSV_SQL,
     "reload_warehouse": RELOAD_WAREHOUSE_SQL,
     "quality_gate": QUALITY_GATE_SQL,
+    "run_daily_refresh": RUN_DAILY_REFRESH_SQL,
     "diabetes_registry": DIABETES_REGISTRY_SQL,
     "diagnosis_cohort": HYPERTENSION_COHORT_SQL,
     "check_future_births": CHECK_FUTURE_BIRTHS_SQL,
