@@ -7,9 +7,10 @@ Plan shape, chosen for large fact tables:
 2. the matching diagnoses are reduced to distinct (patient, diagnosis, onset) triples,
    combined map-side, so a patient with a huge number of repeated records shrinks before
    any shuffle;
-3. only then are they shuffle-joined to the patient dimension, which is never broadcast;
-4. the final distinct runs in the join's partitions (its keys include patient_id), so it
-   adds no further exchange.
+3. only then are they joined to the patient dimension, which is never hinted for broadcast
+   (Spark's own size threshold may still broadcast a small one);
+4. with the shuffle join used for a large patient dimension, the final distinct runs in the
+   join's partitions (its keys include patient_id) and adds no further exchange.
 """
 
 from __future__ import annotations
