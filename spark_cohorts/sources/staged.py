@@ -157,6 +157,8 @@ def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir:
     The comparison uses multiset fingerprints (one pass per side, no shuffle); `exact`
     compares the rows themselves instead, at the cost of shuffling both copies.
     """
+    inputs = [path for df in tables.values() for path in df.inputFiles()]
+    assert_not_inside(export_dir, inputs)
     write_staged(tables, export_dir, "csv")
     compare = multiset_equal if exact else fingerprints_equal
     parts = []

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from spark_cohorts.schemas import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, WAREHOUSE_SCHEMAS, text_limit
-from spark_cohorts.sources.staged import conform, path_exists, read_table
+from spark_cohorts.sources.staged import assert_not_inside, conform, path_exists, read_table
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +56,7 @@ def reload_warehouse(
     skipped and keeps its published content; its row_count is then the published count
     (0 when it was never published).
     """
+    assert_not_inside(publish_dir, [stage_dir, *(staged_paths or {}).values()])
     rows = []
     for name in names:
         staged = (staged_paths or {}).get(name) or f"{stage_dir.rstrip('/')}/{name}"

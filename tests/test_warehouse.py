@@ -57,3 +57,14 @@ def test_connection_passwords_are_redacted():
     # Made-up connection strings and password, for this test only.
     assert "secret" not in redact("postgresql://user:secret@db:5432/warehouse")
     assert "secret" not in redact("jdbc:postgresql://db/warehouse?user=u&password=secret")
+
+
+def test_publishing_refuses_to_overwrite_its_input(spark, sf0001, tmp_path):
+    import pytest
+
+    stage = str(tmp_path / "staged")
+    build_star_schema(spark, sf0001, stage).collect()
+    with pytest.raises(ValueError):
+        reload_warehouse(spark, stage, stage)
+    with pytest.raises(ValueError):
+        build_star_schema(spark, sf0001, sf0001)
