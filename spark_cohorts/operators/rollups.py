@@ -134,3 +134,26 @@ def latest_numeric_values(fact_observations: DataFrame) -> DataFrame:
         F.max_by("date_id", "_order").alias("latest_date_id"),
         F.count(F.lit(1)).alias("values"),
     )
+
+
+def _key_to_date(key):
+    return F.make_date((key / 10000).cast("int"), ((key / 100).cast("int") % 100), key % 100)
+
+
+def encounter_length_of_stay(fact_encounters: DataFrame) -> DataFrame:
+    """Per encounter class: stay length in days (stop day minus start day) of visits with both days known.
+
+    Visits whose start or stop key is the unknown-date key are left out and counted in
+    `unknown_days`. One pass; every statistic combines map-side.
+    """
+    known = (F.col("start_date_id") != F.lit(19000101)) & (F.col("stop_date_id") != F.lit(19000101))
+    days = F.when(known, F.datediff(_key_to_date(F.col("stop_date_id")), _key_to_date(F.col("start_date_id"))))
+    stays = fact_encounters.select("encounter_class", days.alias("_days"))
+    return stays.groupBy("encounter_class").agg(
+        F.count("_days").alias("visits"),
+        F.count_if(F.col("_days").isNull()).alias("unknown_days"),
+        F.avg("_days").alias("mean_days"),
+        F.max("_days").alias("max_days"),
+        F.percentile_approx("_days", 0.5, QUANTILE_ACCURACY).alias("approx_median_days"),
+        F.percentile_approx("_days", 0.9, QUANTILE_ACCURACY).alias("approx_p90_days"),
+    )

@@ -367,3 +367,8 @@ def lab_value_summary(spark: SparkSession, source_dir: str, fmt: str = "parquet"
 def latest_lab_values(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Each patient's most recent numeric value per observation code and unit."""
     return rollups.latest_numeric_values(fact_observations(spark, source_dir, fmt))
+
+
+def encounter_length_of_stay(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Distribution of stay length in days per encounter class."""
+    return rollups.encounter_length_of_stay(fact_encounters(spark, source_dir, fmt))

@@ -79,3 +79,25 @@ def test_onset_years_count_each_patient_once(spark, sf0001):
     got = {r.onset_year: r.new_patients for r in jobs.registry_onset_by_year(spark, sf0001, as_of=AS_OF).collect()}
     assert got == expected
     assert pd.Series(got).sum() == known["patient_id"].nunique()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_length_of_stay_matches_pandas(spark, data_root, folder_name):
+    folder = str(data_root / folder_name)
+    facts = jobs.fact_encounters(spark, folder).toPandas()
+    known = (facts["start_date_id"] != 19000101) & (facts["stop_date_id"] != 19000101)
+
+    def to_day(keys):
+        return pd.to_datetime(keys.astype(str), format="%Y%m%d")
+
+    days = (to_day(facts.loc[known, "stop_date_id"]) - to_day(facts.loc[known, "start_date_id"])).dt.days
+    facts = facts.assign(days=days)
+    rows = jobs.encounter_length_of_stay(spark, folder).collect()
+    assert {r.encounter_class for r in rows} == set(facts["encounter_class"])
+    for r in rows:
+        group = facts[facts["encounter_class"] == r.encounter_class]
+        values = group["days"].dropna().astype(int).tolist()
+        assert r.visits == len(values) and r.unknown_days == len(group) - len(values)
+        if values:
+            assert r.mean_days == pytest.approx(sum(values) / len(values)) and r.max_days == max(values)
+            assert _rank_ok(values, r.approx_median_days, 0.5) and _rank_ok(values, r.approx_p90_days, 0.9)
