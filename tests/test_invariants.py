@@ -82,3 +82,14 @@ def test_plans_stay_on_the_jvm_and_broadcast_only_small_sides(spark, sf0001):
     assert "BroadcastHashJoin" in physical or "BroadcastExchange" in physical
     # The observation rows themselves are never shuffled: the only exchanges carry segment counts.
     assert physical.count("Exchange hashpartitioning") <= 1
+
+
+def test_registry_combines_diagnoses_map_side_before_shuffling(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = jobs.diabetes_registry(spark, sf0001, as_of=AS_OF)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(patient_id" in line)
+    assert "HashAggregate" in lines[exchange + 1] and "start_date_id" in lines[exchange]
