@@ -29,6 +29,7 @@ from spark_cohorts.operators.facts import fact_conditions_columns
 from spark_cohorts.operators.joins import MAX_BROADCAST_CODES, bounded_broadcast
 from spark_cohorts.streaming.sources import extract_stream
 
+
 def _cohort_patients(dim_patients: DataFrame, as_of, partitions: int) -> DataFrame:
     rows = dim_patients.filter(F.col("patient_id").isNotNull()).select(
         "patient_id",
