@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_cohorts.llm.byte_bpe import digest_encodings
+from spark_cohorts.llm.packing import pack_documents
 from spark_cohorts.llm.quality_rules import judge_quality
 from spark_cohorts.llm.sharding import assign_shards
+from spark_cohorts.llm.simhash import group_near_duplicates
 from spark_cohorts.llm.url_rules import judge_urls
 
 SHARDS = 40
+END_ID = 2
 HOST_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
@@ -38,3 +44,22 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The host, path, winning rule and verdict of every page under the host rules above."""
     rules = spark.createDataFrame(HOST_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of up to 4096 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), END_ID)
+
+
+def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's byte-level BPE ids and of the text decoded from them."""
+    return digest_encodings(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document and the group it belongs to, over four-word shingles and up to 4 bits."""
+    return group_near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
