@@ -11,8 +11,10 @@ import hashlib
 import heapq
 import json
 import re
+import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,9 @@ from spark_cohorts.session import new_work_dir
 PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A blank before a visible character always starts a new pretoken, so texts can be cut there.
 CUT = re.compile(r" (?=[!-~\w])")
-# Distinct chunks remembered; this only bounds memory.
-MAX_KNOWN = 200_000
+SHORT_WORD = 64
+# Distinct chunks and words remembered; this only bounds memory.
+MAX_KNOWN = 600_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -55,9 +58,25 @@ class Vocabulary:
         for character, byte in to_byte.items():
             self.bytes[byte] = ids[character]
 
+    def _merge_short(self, ids: list[int]) -> list[int]:
+        """`merge` by plain search, which is faster for all but long words."""
+        none, find = (len(self.merges), -1), self.merges.get
+        found = [find(pair, none) for pair in zip(ids, ids[1:])]
+        while found and (best := min(found)) is not none:
+            i = found.index(best)
+            ids[i : i + 2] = [best[1]]
+            del found[i]
+            if i:
+                found[i - 1] = find((ids[i - 1], ids[i]), none)
+            if i < len(found):
+                found[i] = find((ids[i], ids[i + 1]), none)
+        return ids
+
     def merge(self, word: bytes) -> list[int]:
         """The word's ids: the best-ranked neighbours merge first, from the left."""
         ids = [self.bytes[b] for b in word]
+        if len(ids) <= SHORT_WORD:
+            return self._merge_short(ids)
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         queue = [(*self.merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
         heapq.heapify(queue)
@@ -157,13 +176,20 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
     def _learn(self, chunks: list[str]) -> None:
-        split = [[w.encode() for w in PRETOKEN.findall(c)] for c in chunks]
-        words = list({w for part in split for w in part})
-        ids = {w: [i] if i >= 0 else self.vocabulary.merge(w) for w, i in zip(words, self.lexicon.find(words))}
-        self.known.update((c, np.array([i for w in part for i in ids[w]], "<u4").tobytes()) for c, part in zip(chunks, split))
+        split = [PRETOKEN.findall(c) for c in chunks]
+        new = list({w for part in split for w in part if w not in self.words})
+        if len(self.words) + len(new) > MAX_KNOWN:
+            self.words.clear()
+            new = list({w for part in split for w in part})
+        encoded = [w.encode() for w in new]
+        for word, letters, found in zip(new, encoded, self.lexicon.find(encoded)):
+            ids = [found] if found >= 0 else self.vocabulary.merge(letters)
+            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self.known.update((c, b"".join([self.words[w] for w in part])) for c, part in zip(chunks, split))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; special tokens in a text become their ids."""
@@ -186,6 +212,12 @@ class Encoder:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "<u4") for chunks in cut]
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str, lexicon_path: str) -> Encoder:
+    """One encoder per worker process, kept from task to task."""
+    return Encoder(Vocabulary(definition), Lexicon(lexicon_path))
+
+
 def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """`doc_id`, `ids` (the text's token ids) and `decoded` (the text that the ids give back) per row.
 
@@ -216,8 +248,8 @@ def _encode(documents: DataFrame, tokenizer_path: str, schema: str, row) -> Data
     columns = [c.split()[0] for c in schema.split(", ")]
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = Vocabulary(definition)
-        encoder = Encoder(words, Lexicon(SparkFiles.get(name)))
+        encoder = _worker_encoder(definition, SparkFiles.get(name))
+        words = encoder.vocabulary
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from spark_cohorts.llm.byte_bpe import digest_encodings
 from spark_cohorts.llm.packing import pack_documents
 from spark_cohorts.llm.quality_rules import judge_quality
+from spark_cohorts.llm.repeated_passages import remove_repeated_passages
 from spark_cohorts.llm.sharding import assign_shards
 from spark_cohorts.llm.simhash import group_near_duplicates
+from spark_cohorts.llm.toxicity import is_held_out, learn_toxicity, score_toxicity
 from spark_cohorts.llm.url_rules import judge_urls
 
 SHARDS = 40
@@ -63,3 +65,16 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of every document and the group it belongs to, over four-word shingles and up to 4 bits."""
     return group_near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, learned without the labels of held-out documents."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = learn_toxicity(documents, labels.where(~is_held_out("doc_id")))
+    return score_toxicity(documents, model).select("doc_id", is_held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 100 bytes or more of earlier text, and a digest of what is left."""
+    shortened = remove_repeated_passages(_table(spark, folder, "documents"), length=100)
+    return shortened.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from spark_cohorts.llm.components import connected_components, unite
-from spark_cohorts.llm.staging import stage
+from spark_cohorts.llm.staging import stage, whole_groups
 
 SEED = 42
 FAN_OUT = 4
@@ -120,25 +120,6 @@ def _links(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[linked], "b": nodes[parent[linked]]})
 
 
-def whole_groups(batches: Iterator[pd.DataFrame], key: str, rows_at_once: int) -> Iterator[pd.DataFrame]:
-    """Re-cut batches that are sorted by `key` so that no key's rows are divided."""
-    held: list[pd.DataFrame] = []
-    size = 0
-    for batch in batches:
-        if not len(batch):
-            continue
-        held.append(batch)
-        size += len(batch)
-        if size >= rows_at_once:
-            rows = pd.concat(held, ignore_index=True)
-            whole = int(np.searchsorted(rows[key].to_numpy(), rows[key].iloc[-1]))
-            if whole:
-                yield rows.iloc[:whole]
-            held, size = [rows.iloc[whole:]], len(rows) - whole
-    if size:
-        yield pd.concat(held, ignore_index=True)
-
-
 def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     """Links (`a`, `b`) that connect all nodes whose fingerprints are within `max_bits` bits, directly or in steps.
 

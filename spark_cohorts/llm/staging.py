@@ -1,7 +1,11 @@
-"""Intermediate tables in the cluster's shared folder, so lost executors cost no recomputation."""
+"""Helpers for multi-step jobs: tables in the cluster's shared folder, and sorted groups in tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from spark_cohorts.session import new_work_dir
@@ -15,3 +19,22 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], key: str, rows_at_once: int) -> Iterator[pd.DataFrame]:
+    """Re-cut batches that are sorted by `key` so that no key's rows are divided."""
+    held: list[pd.DataFrame] = []
+    size = 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(batch)
+        size += len(batch)
+        if size >= rows_at_once:
+            rows = pd.concat(held, ignore_index=True)
+            whole = int(np.searchsorted(rows[key].to_numpy(), rows[key].iloc[-1]))
+            if whole:
+                yield rows.iloc[:whole]
+            held, size = [rows.iloc[whole:]], len(rows) - whole
+    if size:
+        yield pd.concat(held, ignore_index=True)
