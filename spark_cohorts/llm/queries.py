@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_cohorts.llm.byte_bpe import digest_encodings
+from spark_cohorts.llm.embedding_links import link_embeddings
 from spark_cohorts.llm.packing import pack_documents
 from spark_cohorts.llm.quality_rules import judge_quality
 from spark_cohorts.llm.repeated_passages import remove_repeated_passages
@@ -78,3 +79,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 100 bytes or more of earlier text, and a digest of what is left."""
     shortened = remove_repeated_passages(_table(spark, folder, "documents"), length=100)
     return shortened.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of links and the group of every embedding, at a cosine of 0.9 or more."""
+    return link_embeddings(_table(spark, folder, "embeddings"), cosine=0.9)
