@@ -280,11 +280,17 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
 
 
 def drop_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
-    """`documents` with repeated passages cut from `text`; characters that a cut would split go as well."""
+    """`documents` with repeated passages cut from `text`; characters that a cut would split go as well.
+
+    A column `n_chars`, if there is one, follows the text. No row is dropped.
+    """
 
     @F.pandas_udf("string")
     def whole_characters(kept: pd.Series) -> pd.Series:
         return kept.map(lambda data: data.decode("utf-8", "ignore"))
 
     shortened = remove_repeated_passages(documents, length)
-    return shortened.withColumn("text", whole_characters("kept")).select(documents.columns)
+    shortened = shortened.withColumn("text", F.when(F.col("text").isNotNull(), whole_characters("kept")))
+    if "n_chars" in documents.columns:
+        shortened = shortened.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return shortened.select(documents.columns)
