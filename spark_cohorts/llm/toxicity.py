@@ -107,7 +107,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         # Choose by id alone, then fetch the texts of the bounded choice.
         chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
         found = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", buckets("text").alias("buckets")).toPandas()
-        return list(found.sort_values("doc_id", kind="stable")["buckets"])
+        return [np.asarray(b, np.int32) for b in found.sort_values("doc_id", kind="stable")["buckets"]]
 
     toxic = documents.select("doc_id").join(known.where("toxic = 1"), "doc_id", "left_semi")
     return fit_nonnegative_pu(sample(toxic, MAX_TOXIC), sample(documents, MAX_UNLABELLED), prior)
