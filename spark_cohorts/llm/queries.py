@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spark_cohorts.llm.byte_bpe import digest_encodings
 from spark_cohorts.llm.embedding_links import link_embeddings
+from spark_cohorts.llm.language_model import model_folder, score_documents, train_language_model
 from spark_cohorts.llm.packing import pack_documents
 from spark_cohorts.llm.quality_rules import judge_quality
 from spark_cohorts.llm.repeated_passages import remove_repeated_passages
@@ -84,3 +85,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """The number of links and the group of every embedding, at a cosine of 0.9 or more."""
     return link_embeddings(_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The language model's score of every document, learned from all but a held-out tenth."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    documents = _table(spark, folder, "documents")
+    model = train_language_model(documents.where(~held_out), model_folder(spark))
+    return score_documents(documents, model).withColumn("held_out", held_out)

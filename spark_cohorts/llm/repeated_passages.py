@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spark_cohorts.llm.hashing import BYTE_VALUES, mix, substring_hashes
 from spark_cohorts.llm.staging import stage, whole_groups
 
 GRAM = 32
@@ -27,15 +28,6 @@ BYTES_AT_ONCE, STRETCHES_AT_ONCE = 1 << 21, 5000
 # A group with more stretches is compared in parts, and what stays in each part once more by digest.
 MAX_GROUP = 20000
 
-_random = np.random.default_rng(7).integers(1, 2**63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-
-
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * _ODD
-    return h ^ (h >> np.uint64(29))
-
 
 def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Cut all windows of `length` bytes into stretches whose windows share their smallest gram hash.
@@ -48,11 +40,11 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
         return (np.empty(0, np.uint64), np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3, np.empty(0, bool))
-    grams, width = _random[0][data], 1
+    grams, width = BYTE_VALUES[0][data], 1
     while width < GRAM:
-        grams = grams[:-width] * _random[1][width] + grams[width:]
+        grams = grams[:-width] * BYTE_VALUES[1][width] + grams[width:]
         width *= 2
-    grams = _mix(grams)
+    grams = mix(grams)
     least, covered, wanted = grams, 1, length - GRAM + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
@@ -67,10 +59,7 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     pieces = -(-(stop - run) // MAX_RUN)
     start = np.repeat(run, pieces) + MAX_RUN * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
     count = np.minimum(MAX_RUN, np.repeat(stop, pieces) - start)
-    powers = np.cumprod(np.full(len(data) + 1, _ODD))
-    undo = np.cumprod(np.full(len(data) + 1, _INVERSE))
-    sums = np.r_[np.uint64(0), np.cumsum(_random[1][data] * powers[:-1])]
-    content = _mix((sums[start + count + length - 1] - sums[start]) * undo[start] + count.astype(np.uint64))
+    content = substring_hashes(data, start, start + count + length - 1)
     number, seen = owner[start], np.zeros(len(start), np.int64)
     for i in range(wanted + MAX_RUN - 1):
         seen += (grams[np.minimum(start + i, len(grams) - 1)] == least[start]) & (i < wanted + count - 1)
