@@ -75,7 +75,7 @@ def _suffix_order(data: np.ndarray) -> np.ndarray:
         key = (key << np.uint64(9)) | padded[i : i + size]
     width = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(size, np.uint64)
         rank[order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
