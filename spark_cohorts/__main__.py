@@ -45,6 +45,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
+    if args.job == "run_daily_refresh" and not result.where("status = 'failed'").isEmpty():
+        raise SystemExit(1)
 
 
 if __name__ == "__main__":

@@ -24,8 +24,8 @@ DEFAULT_LAST_DAY = dt.date(2030, 12, 31)
 
 _YMD = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
-ISO_DATE_ONLY = f"^{_YMD}$"
-ISO_DATE_OR_DATETIME = f"^{_YMD}({_TIME})?$"
+ISO_DATE_ONLY = rf"^{_YMD}\z"
+ISO_DATE_OR_DATETIME = rf"^{_YMD}({_TIME})?\z"
 
 
 def as_date(value) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spark_cohorts.functions.text import blank_to_null
 
-NUMBER = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 MONEY_TYPE = "decimal(10,2)"
 

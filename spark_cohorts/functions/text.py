@@ -13,7 +13,7 @@ def blank_to_null(text: Column) -> Column:
 
 def clean_zip(text: Column) -> Column:
     """Remove one trailing `.0` left by a float round trip; nothing is padded."""
-    return F.regexp_replace(blank_to_null(text), r"\.0$", "")
+    return F.regexp_replace(blank_to_null(text), r"\.0\z", "")
 
 
 def present(text: Column) -> Column:

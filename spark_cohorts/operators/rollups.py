@@ -110,24 +110,17 @@ def lab_value_summary(fact_observations: DataFrame) -> DataFrame:
     )
 
 
-# Packs (day, observation key) into one long: days since 1900 in the high bits, the key below.
-_KEY_BITS = 46
-
-
 def latest_numeric_values(fact_observations: DataFrame) -> DataFrame:
     """Per patient, observation code and unit: the most recent numeric value and its day.
 
     Among values on the same day the one later in input order (higher observation_id) wins;
-    unknown days (19000101) rank before every known day. The ordering is packed into one
-    long, so `max_by` keeps fixed-width buffers and runs as a hash aggregate combined
-    map-side: a code holding a large share of all rows needs no sort and no window.
+    unknown days (19000101) rank before every known day. Day key and observation_id are joined
+    into one wide decimal, which holds all of both, so `max_by` runs as a hash aggregate
+    combined map-side: a code holding a large share of all rows needs no sort and no window.
     """
     rows = fact_observations.filter(F.col("numeric_value").isNotNull() & F.col("patient_id").isNotNull())
-    key = F.col("date_id")
-    day = F.make_date((key / 10000).cast("int"), ((key / 100).cast("int") % 100), key % 100)
-    order = F.datediff(day, F.lit("1900-01-01").cast("date")).cast("long") * F.lit(1 << _KEY_BITS) + F.col(
-        "observation_id"
-    )
+    day = F.when(F.col("date_id") == 19000101, 0).otherwise(F.col("date_id")).cast("decimal(9,0)")
+    order = day * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("observation_id").cast("decimal(19,0)")
     ranked = rows.withColumn("_order", order)
     return ranked.groupBy("patient_id", "observation_code", "units").agg(
         F.max_by("numeric_value", "_order").alias("latest_value"),

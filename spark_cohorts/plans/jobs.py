@@ -82,12 +82,10 @@ def validate_raw_extracts(spark: SparkSession, source_dir: str, fmt: str = "parq
 def _cohort_inputs(spark: SparkSession, source_dir: str, fmt: str, keyed: bool = False):
     """dim_patients, condition facts and the code dictionary over the raw extracts.
 
-    Cohorts join codes on condition codes only, so the dictionary is built from conditions
-    (see `dimensions.dim_clinical_codes`); the observations extract must exist but is not
-    scanned. Cohorts never read condition_id, so unless `keyed` the conditions come without it.
+    Cohorts never read condition_id, so unless `keyed` the conditions come without it.
     """
     raw = _raw(spark, source_dir, fmt, ["patients", "conditions", "observations"])
-    codes = dimensions.dim_clinical_codes(raw["conditions"], None)
+    codes = dimensions.dim_clinical_codes(raw["conditions"], raw["observations"])
     conditions = facts.fact_conditions(raw["conditions"]) if keyed else facts.condition_records(raw["conditions"])
     return dimensions.dim_patients(raw["patients"]), conditions, codes
 
@@ -110,10 +108,12 @@ def diagnosis_cohort(
 
 def diabetes_registry(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
     """The diabetes registry, published as the view `vw_diabetes_registry`."""
-    registry = cohorts.diagnosis_cohort(
-        *_cohort_inputs(spark, source_dir, fmt), DIABETES_PATTERN, DIABETES_CODES, run_date(spark, as_of)
-    )
-    return cohorts.publish_view(registry)
+    return cohorts.publish_view(_registry(spark, source_dir, as_of, fmt))
+
+
+def _registry(spark: SparkSession, source_dir: str, as_of, fmt: str) -> DataFrame:
+    """The diabetes registry for further use, leaving the published view as it is."""
+    return diagnosis_cohort(spark, source_dir, DIABETES_PATTERN, DIABETES_CODES, as_of, fmt)
 
 
 # Staging, export and publishing
@@ -194,11 +194,14 @@ def check_types(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> D
 
 
 def quality_gate(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
-    """The six-rule report over the staged tables.
+    """The six-rule report over the staged tables; raises when any rule finds violations."""
+    report = materialize(quality_report(spark, source_dir, as_of, fmt))
+    quality.enforce_gate(report)
+    return report
 
-    `operators.quality.enforce_gate` raises on this report when a rule failed; the daily
-    refresh does so before publishing anything, so this job itself publishes nothing.
-    """
+
+def quality_report(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
+    """The six-rule report over the staged tables, whatever it finds."""
     raw, tables = _tables(spark, source_dir, fmt, "quality_gate")
     return quality.quality_report(raw, tables, run_date(spark, as_of))
 
@@ -207,14 +210,9 @@ def quality_gate(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "p
 
 
 def monthly_encounter_costs(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Visits, patients and costs per start month, through the calendar.
-
-    Encounter date keys lie within the encounter dates' own span or are the unknown-date
-    key, so the calendar covering encounters gives the same months as the full date
-    dimension without scanning conditions and observations.
-    """
+    """Visits, patients and costs per start month, through the date dimension."""
     raw = _raw(spark, source_dir, fmt, ["encounters", "conditions", "observations"])
-    calendar = dimensions.dim_date(raw["encounters"], None, None)
+    calendar = dimensions.dim_date(raw["encounters"], raw["conditions"], raw["observations"])
     return rollups.monthly_encounter_costs(facts.fact_encounters(raw["encounters"]), calendar)
 
 
@@ -223,7 +221,7 @@ def approx_cost_quantiles_by_class(spark: SparkSession, source_dir: str, fmt: st
 
 
 def approx_registry_patients_by_state(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
-    return rollups.approx_patients_by_state(diabetes_registry(spark, source_dir, as_of, fmt))
+    return rollups.approx_patients_by_state(_registry(spark, source_dir, as_of, fmt))
 
 
 # Risk model
@@ -296,12 +294,14 @@ def model_round_trip(
 ) -> DataFrame:
     """Scores from the fitted model and from the same model saved and loaded in a fresh session."""
     work = new_work_dir(spark, "round_trip")
-    rows = materialize(_features(spark, source_dir, as_of, fmt))
+    _features(spark, source_dir, as_of, fmt).write.parquet(f"{work}/features")
+    rows = spark.read.parquet(f"{work}/features")
     model = risk_model.train_risk_model(features.with_mock_label(rows, seed))
-    saved = risk_model.positive_probability(model.pipeline, rows, "score_saved")
+    risk_model.positive_probability(model.pipeline, rows, "score_saved").write.parquet(f"{work}/scores")
     risk_model.save_risk_model(model, f"{work}/model")
-    loaded = risk_model.load_risk_model(spark.newSession(), f"{work}/model")
-    both = risk_model.positive_probability(loaded, saved, "score_loaded")
+    other = spark.newSession()
+    loaded = risk_model.load_risk_model(other, f"{work}/model")
+    both = risk_model.positive_probability(loaded, other.read.parquet(f"{work}/scores"), "score_loaded")
     return both.select("patient_id", "score_saved", "score_loaded")
 
 
@@ -355,7 +355,7 @@ def provider_workload(spark: SparkSession, source_dir: str, fmt: str = "parquet"
 
 def registry_onset_by_year(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
     """Diabetes registry patients counted by the year of their first known diagnosis."""
-    return rollups.registry_onset_by_year(diabetes_registry(spark, source_dir, as_of, fmt))
+    return rollups.registry_onset_by_year(_registry(spark, source_dir, as_of, fmt))
 
 
 def lab_value_summary(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:

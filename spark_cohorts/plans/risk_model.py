@@ -15,6 +15,9 @@ the driver only steps the optimiser over four numbers.
 
 from __future__ import annotations
 
+import math
+import sys
+
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -117,7 +120,12 @@ def load_risk_model(spark: SparkSession, path: str) -> PipelineModel:
 
 
 def positive_probability(pipeline: PipelineModel, rows: DataFrame, output: str = "risk_score") -> DataFrame:
-    """`rows` (with the three feature columns) plus the probability of label 1 as `output`."""
+    """`rows` (with the three feature columns) plus the probability of label 1 as `output`.
+
+    The result lies strictly between 0 and 1, also where rounding would reach either.
+    """
     keep = rows.columns
     scored = pipeline.transform(rows)
-    return scored.select(*keep, vector_to_array(F.col(PROBABILITY))[1].alias(output))
+    probability = vector_to_array(F.col(PROBABILITY))[1]
+    inside = F.greatest(F.least(probability, F.lit(math.nextafter(1.0, 0.0))), F.lit(sys.float_info.min))
+    return scored.select(*keep, inside.alias(output))

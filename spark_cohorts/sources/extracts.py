@@ -34,14 +34,14 @@ ORDER_ROW = "_src_row"
 ORDER_COLUMNS = (ORDER_FILE, ORDER_SPLIT, ORDER_ROW)
 
 # CSV as the extracts are written: a header row, double quotes doubled inside quoted values.
-# Files are split across tasks; pass csv_options={"multiLine": "true"} for extracts whose
-# quoted values contain line breaks, which makes each file a single task.
+# Quoted values may contain line breaks, so each file is read by one task: deliver large extracts
+# as many files. Pass csv_options={"multiLine": "false"} to split files known to have no such breaks.
 CSV_READ_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
     "quote": '"',
     "escape": '"',
-    "multiLine": "false",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

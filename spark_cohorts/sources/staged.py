@@ -123,51 +123,22 @@ def multiset_equal(left: DataFrame, right: DataFrame) -> DataFrame:
     return diffs.agg((F.count(F.lit(1)) == 0).alias("equal"))
 
 
-def multiset_fingerprint(df: DataFrame) -> DataFrame:
-    """One row: the row count and two sums of independent 64-bit row hashes.
-
-    Sums do not depend on row order and count repeated rows again, so equal multisets give
-    equal fingerprints; different ones collide with probability about 2**-128. It takes one
-    pass and no shuffle. Sums are DECIMAL(38,0), so they cannot overflow.
-    """
-    cols = [F.col(c) for c in df.columns]
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.xxhash64(F.lit("salt"), *cols).cast("decimal(38,0)")).alias("h2"),
-    )
-
-
-def fingerprints_equal(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row, `equal`: whether two frames have the same multiset fingerprint."""
-    a = multiset_fingerprint(left).select([F.col(c).alias(f"a_{c}") for c in ("rows", "h1", "h2")])
-    b = multiset_fingerprint(right).select([F.col(c).alias(f"b_{c}") for c in ("rows", "h1", "h2")])
-    same = (
-        (F.col("a_rows") == F.col("b_rows"))
-        & F.col("a_h1").eqNullSafe(F.col("b_h1"))
-        & F.col("a_h2").eqNullSafe(F.col("b_h2"))
-    )
-    return a.crossJoin(b).select(same.alias("equal"))
-
-
-def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str, exact: bool = False) -> DataFrame:
+def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> DataFrame:
     """Write each table as one headered CSV folder (concurrently), read it back typed, compare.
 
     Returns one row per table: table_name, row_count (rows read back) and round_trip_equal.
-    The comparison uses multiset fingerprints (one pass per side, no shuffle); `exact`
-    compares the rows themselves instead, at the cost of shuffling both copies.
+    The rows themselves are compared, at the cost of shuffling both copies.
     """
     inputs = [path for df in tables.values() for path in df.inputFiles()]
     assert_not_inside(export_dir, inputs)
     write_staged(tables, export_dir, "csv")
-    compare = multiset_equal if exact else fingerprints_equal
     parts = []
     for name in LOAD_ORDER:
         if name not in tables:
             continue
         back = read_table(spark, name, f"{export_dir.rstrip('/')}/{name}", "csv")
         counted = back.agg(F.count(F.lit(1)).alias("row_count"))
-        equal = compare(conform(tables[name], name), back)
+        equal = multiset_equal(conform(tables[name], name), back)
         parts.append(
             counted.crossJoin(equal).select(
                 F.lit(name).alias("table_name"), "row_count", F.col("equal").alias("round_trip_equal")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,8 @@ def reload_warehouse(
     `staged_paths` may point single tables elsewhere than `<stage_dir>/<table>` (for
     instance the scored patient dimension). A table whose staged folder is absent is
     skipped and keeps its published content; its row_count is then the published count
-    (0 when it was never published).
+    (0 when it was never published). So is that of a table whose staged rows can't be read:
+    it keeps its published content, too.
     """
     assert_not_inside(publish_dir, [stage_dir, *(staged_paths or {}).values()])
     rows = []
@@ -62,20 +64,34 @@ def reload_warehouse(
         staged = (staged_paths or {}).get(name) or f"{stage_dir.rstrip('/')}/{name}"
         target = f"{publish_dir.rstrip('/')}/{name}"
         if not path_exists(spark, staged):
-            count = read_table(spark, name, target).count() if path_exists(spark, target) else 0
-            rows.append((name, "skipped", count))
+            rows.append((name, "skipped", _published_count(spark, name, target)))
             continue
+        incoming = f"{publish_dir.rstrip('/')}/_incoming-{uuid.uuid4().hex}/{name}"
         try:
-            read_table(spark, name, staged).write.mode("overwrite").parquet(target)
+            # Every staged row must be readable before the published table is touched.
+            read_table(spark, name, staged).write.parquet(incoming)
+            read_table(spark, name, incoming).write.mode("overwrite").parquet(target)
             rows.append((name, "loaded", read_table(spark, name, target).count()))
         except Exception as exc:
             log.error("publishing %s failed: %s", name, type(exc).__name__)
-            rows.append((name, "failed", None))
+            rows.append((name, "failed", _published_count(spark, name, target)))
+        finally:
+            _remove_own(spark, incoming.rpartition("/")[0])
     if fail and any(r[1] == "failed" for r in rows):
         raise LoadError(rows)
     return _report(spark, rows)
 
 
+def _published_count(spark: SparkSession, name: str, target: str) -> int:
+    return read_table(spark, name, target).count() if path_exists(spark, target) else 0
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def load_jdbc_warehouse(
     spark: SparkSession,
     stage_dir: str,

@@ -78,7 +78,7 @@ def test_fact_keys_values_and_calendar(spark, edge_dir):
 
 
 def test_clean_fixture_passes_every_rule(spark, edge_dir):
-    report = {r.rule: r.violations for r in jobs.quality_gate(spark, edge_dir, as_of=AS_OF, fmt="csv").collect()}
+    report = {r.rule: r.violations for r in jobs.quality_report(spark, edge_dir, as_of=AS_OF, fmt="csv").collect()}
     assert report == {
         "future_births": 0,
         "missing_patient_ids": 0,

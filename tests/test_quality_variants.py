@@ -32,7 +32,7 @@ VARIANTS = [
 
 
 def _report(spark, folder):
-    return {r.rule: r.violations for r in jobs.quality_gate(spark, folder, as_of=AS_OF, fmt="csv").collect()}
+    return {r.rule: r.violations for r in jobs.quality_report(spark, folder, as_of=AS_OF, fmt="csv").collect()}
 
 
 def test_birth_on_run_date_passes(spark, tmp_path):

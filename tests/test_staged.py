@@ -3,7 +3,7 @@
 import datetime as dt
 
 from spark_cohorts.schemas import WAREHOUSE_SCHEMAS
-from spark_cohorts.sources.staged import export_csv, fingerprints_equal, multiset_equal
+from spark_cohorts.sources.staged import export_csv, multiset_equal
 
 PATIENT = ("p1", "Ana", 'Bell, "Jr"', "F", "white", "nonhispanic", "M", dt.date(1960, 6, 30), " Boston ", "MA", "02138", 0.25)
 
@@ -12,20 +12,21 @@ def _patients(spark, rows):
     return spark.createDataFrame(rows, WAREHOUSE_SCHEMAS["dim_patients"])
 
 
-def test_both_comparisons_see_values_and_repeats(spark):
+def test_comparison_sees_values_repeats_and_moved_nulls(spark):
     base = _patients(spark, [PATIENT, PATIENT[:1] + ("Ben",) + PATIENT[2:]])
     same = _patients(spark, [PATIENT[:1] + ("Ben",) + PATIENT[2:], PATIENT])
     changed = _patients(spark, [PATIENT, PATIENT[:1] + ("Bem",) + PATIENT[2:]])
     repeated = _patients(spark, [PATIENT, PATIENT])
-    for compare in (fingerprints_equal, multiset_equal):
-        assert compare(base, same).first().equal
-        assert not compare(base, changed).first().equal
-        assert not compare(base, repeated).first().equal
+    assert multiset_equal(base, same).first().equal
+    assert not multiset_equal(base, changed).first().equal
+    assert not multiset_equal(base, repeated).first().equal
+    left = spark.createDataFrame([("c1", "text", None)], "code string, a string, b string")
+    moved = spark.createDataFrame([("c1", None, "text")], "code string, a string, b string")
+    assert not multiset_equal(left, moved).first().equal
 
 
 def test_csv_export_round_trips_quotes_blanks_zeros_and_nulls(spark, tmp_path):
     rows = [PATIENT, ("p2", None, "Line\nbreak", None, None, None, "Unknown", None, None, None, "01000", None)]
     tables = {"dim_patients": _patients(spark, rows)}
-    for exact in (False, True):
-        report = export_csv(spark, tables, str(tmp_path / f"csv-{exact}"), exact=exact).collect()
-        assert [(r.table_name, r.row_count, r.round_trip_equal) for r in report] == [("dim_patients", 2, True)]
+    report = export_csv(spark, tables, str(tmp_path / "csv")).collect()
+    assert [(r.table_name, r.row_count, r.round_trip_equal) for r in report] == [("dim_patients", 2, True)]
