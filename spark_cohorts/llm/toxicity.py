@@ -16,50 +16,56 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 18
 # At most this many toxic and unlabelled texts are learned from, those with the smallest hash of their doc_id.
 MAX_TOXIC, MAX_UNLABELLED = 2000, 8000
 # A word gets a weight if toxic texts hold it clearly more often than clean ones would: by this many
 # standard deviations, and by LEAST_TEXTS texts. Other words would only be memorized.
-DEVIATIONS, LEAST_TEXTS = 8.0, 4
+# The least share of toxic texts keeps out words that only a group of near copies has in common.
+DEVIATIONS, LEAST_TEXTS, LEAST_SHARE = 8.0, 4, 0.02
 EPOCHS, BATCH, RATE, DECAY = 20, 1024, 0.05, 1e-4
 
 
-def word_buckets(text: str | None) -> np.ndarray:
-    """The hash bucket of each word, with A-Z lower-cased and punctuation at its ends removed."""
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 32-bit hash of each distinct word, in order, with A-Z lower-cased and punctuation at its ends removed."""
     words = (text or "").encode().lower().split()
-    return np.array([zlib.crc32(w.strip(b".,;:!?\"'()")) % BUCKETS for w in words], dtype=np.int32)
+    return np.unique(np.array([zlib.crc32(w.strip(b".,;:!?\"'()")) for w in words], dtype=np.int64))
 
 
-def _distinct(buckets: np.ndarray) -> np.ndarray:
-    return np.unique(buckets)
+def _places(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where the hashes that are among the sorted keys stand there."""
+    at = np.searchsorted(keys, hashes)
+    at = at[at < len(keys)] if len(keys) else at[:0]
+    return np.unique(at[np.isin(keys[at], hashes)])
 
 
 class ToxicityModel:
-    """Scores a text by the summed weights of its distinct words."""
+    """Scores a text by the summed weights of its distinct words; only words in `keys` have one."""
 
-    def __init__(self, weights: np.ndarray, bias: float):
-        self.weights, self.bias = weights, bias
+    def __init__(self, keys: np.ndarray, weights: np.ndarray, bias: float):
+        self.keys, self.weights, self.bias = keys, weights, bias
 
     def score(self, text: str | None) -> float:
-        total = float(self.weights[_distinct(word_buckets(text))].sum()) + self.bias
+        total = float(self.weights[_places(self.keys, word_hashes(text))].sum()) + self.bias
         return 1.0 / (1.0 + np.exp(-np.clip(total, -30, 30)))
 
 
 def fit_nonnegative_pu(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, seed: int = 1) -> ToxicityModel:
-    """Fit weights on distinct word buckets by the non-negative risk estimator with the logistic loss."""
+    """Fit weights on distinct word hashes by the non-negative risk estimator with the logistic loss."""
     if not toxic or not unlabelled:
-        return ToxicityModel(np.zeros(BUCKETS), -30.0)
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -30.0)
     rng = np.random.default_rng(seed)
-    in_toxic = np.bincount(np.concatenate(toxic), minlength=BUCKETS)
-    in_unlabelled = np.bincount(np.concatenate(unlabelled), minlength=BUCKETS) * len(toxic) / len(unlabelled)
+    # Each text counts once, however many copies there are.
+    toxic, unlabelled = [list({r.tobytes(): r for r in rows}.values()) for rows in (toxic, unlabelled)]
+    keys, in_toxic = np.unique(np.concatenate(toxic), return_counts=True)
+    in_unlabelled = np.bincount(np.concatenate([_places(keys, r) for r in unlabelled]), minlength=len(keys)) * len(toxic) / len(unlabelled)
     by_chance = np.maximum(0, in_unlabelled - prior * in_toxic) / (1 - prior)  # toxic texts among the unlabelled taken out
-    usable = in_toxic > by_chance + DEVIATIONS * np.sqrt(by_chance) + LEAST_TEXTS
-    toxic, unlabelled = [r[usable[r]] for r in toxic], [r[usable[r]] for r in unlabelled]
+    usable = in_toxic > by_chance + DEVIATIONS * np.sqrt(by_chance) + max(LEAST_TEXTS, LEAST_SHARE * len(toxic))
+    keys, in_toxic, by_chance = keys[usable], in_toxic[usable], by_chance[usable]
+    toxic, unlabelled = [_places(keys, r) for r in toxic], [_places(keys, r) for r in unlabelled]
     # The bias stays: a text without telling words is as likely toxic as any.
     # Start from how much likelier a word makes a text toxic when seen alone; the steps below weigh words together.
-    weights, bias = np.where(usable, np.log((in_toxic + 0.5) / (by_chance + 0.5)), 0.0), np.log(prior / (1 - prior))
-    squares = np.full(BUCKETS, 1e-8)
+    weights, bias = np.log((in_toxic + 0.5) / (by_chance + 0.5)), np.log(prior / (1 - prior))
+    squares = np.full(len(keys), 1e-8)
     toxic_share = max(1, BATCH // 4)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
@@ -86,7 +92,7 @@ def fit_nonnegative_pu(toxic: list[np.ndarray], unlabelled: list[np.ndarray], pr
             gradient = np.bincount(at, slopes) + DECAY * weights[touched]
             squares[touched] += gradient**2
             weights[touched] -= RATE * gradient / np.sqrt(squares[touched])
-    return ToxicityModel(weights, float(bias))
+    return ToxicityModel(keys, weights, float(bias))
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -99,15 +105,15 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = known.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     prior = min(0.5, max(1e-3, counts.toxic / max(1, counts.n)))
 
-    @F.pandas_udf("array<int>")
-    def buckets(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _distinct(word_buckets(t)))
+    @F.pandas_udf("array<long>")
+    def hashes(texts: pd.Series) -> pd.Series:
+        return texts.map(word_hashes)
 
     def sample(rows: DataFrame, most: int) -> list[np.ndarray]:
         # Choose by id alone, then fetch the texts of the bounded choice.
         chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
-        found = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", buckets("text").alias("buckets")).toPandas()
-        return [np.asarray(b, np.int32) for b in found.sort_values("doc_id", kind="stable")["buckets"]]
+        found = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", hashes("text").alias("hashes")).toPandas()
+        return [np.asarray(h, np.int64) for h in found.sort_values("doc_id", kind="stable")["hashes"]]
 
     toxic = documents.select("doc_id").join(known.where("toxic = 1"), "doc_id", "left_semi")
     return fit_nonnegative_pu(sample(toxic, MAX_TOXIC), sample(documents, MAX_UNLABELLED), prior)
@@ -118,7 +124,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
     A null or empty text gets the score of a text without known words. Repeated rows are scored each.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # BUCKETS weights, whatever the input
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # a few weights per telling word, from bounded samples
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -17,7 +17,7 @@ from spark_cohorts.llm.quality_rules import judge_quality, keep_good_documents
 from spark_cohorts.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages
 from spark_cohorts.llm.sharding import assign_shards
 from spark_cohorts.llm.simhash import group_near_duplicates
-from spark_cohorts.llm.toxicity import fit_nonnegative_pu, learn_toxicity, score_toxicity, word_buckets
+from spark_cohorts.llm.toxicity import fit_nonnegative_pu, learn_toxicity, score_toxicity, word_hashes
 from spark_cohorts.llm.url_rules import judge_urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, links string"
@@ -167,7 +167,7 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     rng = np.random.default_rng(2)
     clean = lambda: " ".join(f"w{i}" for i in rng.integers(0, 400, 60))
     texts = [f"{clean()} nastyword vileword" if i % 8 == 0 else clean() for i in range(800)]  # invented insults
-    model = fit_nonnegative_pu([np.unique(word_buckets(t)) for t in texts[:400:8]], [np.unique(word_buckets(t)) for t in texts[:400]], 1 / 8)
+    model = fit_nonnegative_pu([word_hashes(t) for t in texts[:400:8]], [word_hashes(t) for t in texts[:400]], 1 / 8)
     called = [model.score(t) >= 0.7 for t in texts[400:]]
     assert called == [i % 8 == 0 for i in range(400)]
     assert 0 <= model.score(None) == model.score("") < 0.7
