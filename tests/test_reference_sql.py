@@ -9,9 +9,14 @@ from tests.oracle import compare, duckdb_over
 BATCH_JOBS = sorted(name for name in QUERIES if hasattr(jobs, name))
 
 
+def _job(name):
+    """The job that a statement describes; for the gate, its report, since the gate itself raises."""
+    return jobs.quality_report if name == "quality_gate" else getattr(jobs, name)
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_matches_reference_sql_on_smallest_scale(spark, sf0001, name):
-    spark_only, sql_only = compare(getattr(jobs, name)(spark, sf0001), duckdb_over(sf0001), QUERIES[name])
+    spark_only, sql_only = compare(_job(name)(spark, sf0001), duckdb_over(sf0001), QUERIES[name])
     assert not spark_only and not sql_only, (list(spark_only)[:3], list(sql_only)[:3])
 
 
@@ -35,5 +40,5 @@ def test_matches_reference_sql_on_smallest_scale(spark, sf0001, name):
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
-    spark_only, sql_only = compare(getattr(jobs, name)(spark, odd_dir), duckdb_over(odd_dir), QUERIES[name])
+    spark_only, sql_only = compare(_job(name)(spark, odd_dir), duckdb_over(odd_dir), QUERIES[name])
     assert not spark_only and not sql_only, (list(spark_only)[:3], list(sql_only)[:3])
