@@ -57,26 +57,15 @@ class Vocabulary:
         self.bytes = [0] * 256
         for character, byte in to_byte.items():
             self.bytes[byte] = ids[character]
-
-    def _merge_short(self, ids: list[int]) -> list[int]:
-        """`merge` by plain search, which is faster for all but long words."""
-        none, find = (len(self.merges), -1), self.merges.get
-        found = [find(pair, none) for pair in zip(ids, ids[1:])]
-        while found and (best := min(found)) is not none:
-            i = found.index(best)
-            ids[i : i + 2] = [best[1]]
-            del found[i]
-            if i:
-                found[i - 1] = find((ids[i - 1], ids[i]), none)
-            if i < len(found):
-                found[i] = find((ids[i], ids[i + 1]), none)
-        return ids
+        # The same merges as sorted arrays, to look up many pairs at once.
+        ordered = sorted((a << 32 | b, rank, merged) for (a, b), (rank, merged) in self.merges.items())
+        self.pairs, self.ranks, _ = np.array([*ordered, (1 << 62, len(pairs), 0)], np.int64).T.copy()
+        self.merged = np.zeros(len(pairs) + 1, np.int64)
+        self.merged[self.ranks] = [merged for *_, merged in ordered] + [0]
 
     def merge(self, word: bytes) -> list[int]:
         """The word's ids: the best-ranked neighbours merge first, from the left."""
         ids = [self.bytes[b] for b in word]
-        if len(ids) <= SHORT_WORD:
-            return self._merge_short(ids)
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         queue = [(*self.merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
         heapq.heapify(queue)
@@ -93,6 +82,43 @@ class Vocabulary:
                     heapq.heappush(queue, (*found, a, ids[a], ids[b]))
         return [i for i in ids if i >= 0]
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair; pairs that never merge, and places past a word's end (-1), rank last."""
+        key = left << 32 | right
+        at = np.searchsorted(self.pairs, key)
+        return np.where((self.pairs[at] == key) & (right >= 0), self.ranks[at], len(self.merged) - 1)
+
+    def merge_all(self, words: list[bytes]) -> list[list[int]]:
+        """`merge` for many words. Short ones of similar length take each step together."""
+        result: list[list[int]] = [[] for _ in words]
+        lengths = np.array([len(w) for w in words], np.int64)
+        for i in np.flatnonzero(lengths > SHORT_WORD).tolist():
+            result[i] = self.merge(words[i])
+        for low, width in zip((0, 8, 12, 16, 24, 32), (8, 12, 16, 24, 32, SHORT_WORD)):
+            place = np.flatnonzero((lengths > low) & (lengths <= width))
+            letters = np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in place.tolist()), np.uint8).reshape(-1, width)
+            ids = np.where(np.arange(width) < lengths[place, None], np.array(self.bytes)[letters], -1)
+            ids = np.c_[ids, np.full(len(ids), -1)]
+            ranks = self._rank(ids[:, :-1], ids[:, 1:])
+            while len(place):
+                row, best = np.arange(len(place)), ranks.argmin(axis=1)
+                rank = ranks[row, best]
+                done = rank == len(self.merged) - 1
+                if done.any():
+                    for i, found in zip(place[done].tolist(), ids[done].tolist()):
+                        result[i] = found[: found.index(-1)]
+                    place, ids, ranks, best, rank = place[~done], ids[~done], ranks[~done], best[~done], rank[~done]
+                    row = np.arange(len(place))
+                # The right one of the two goes, and all after it move up.
+                behind = np.arange(width) > best[:, None]
+                ids[:, :-1] = np.where(behind, ids[:, 1:], ids[:, :-1])
+                ranks[:, :-1] = np.where(behind[:, :-1], ranks[:, 1:], ranks[:, :-1])
+                ids[row, best] = self.merged[rank]
+                ranks[row, best] = self._rank(ids[row, best], ids[row, best + 1])
+                inner = np.flatnonzero(best)
+                ranks[inner, best[inner] - 1] = self._rank(ids[inner, best[inner] - 1], ids[inner, best[inner]])
+        return result
+
 
 def compile_lexicon(words: dict[bytes, int]) -> np.ndarray:
     """A minimal acyclic transducer from words to ids, as rows (state * 256 + byte, next state, output).
@@ -186,8 +212,10 @@ class Encoder:
             self.words.clear()
             new = list({w for part in split for w in part})
         encoded = [w.encode() for w in new]
-        for word, letters, found in zip(new, encoded, self.lexicon.find(encoded)):
-            ids = [found] if found >= 0 else self.vocabulary.merge(letters)
+        found = self.lexicon.find(encoded)
+        merged = iter(self.vocabulary.merge_all([w for w, i in zip(encoded, found) if i < 0]))
+        for word, i in zip(new, found):
+            ids = [i] if i >= 0 else next(merged)
             self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
         self.known.update((c, b"".join([self.words[w] for w in part])) for c, part in zip(chunks, split))
 
