@@ -163,6 +163,58 @@ def test_language_model_beats_word_counts(spark, documents):
     assert rows[46].n_tokens == 1 and rows[46].train_tokens == sum(r.n_tokens for r in rows.values())
 
 
+def _kneser_ney(texts: list[str], order: int):
+    """The log10 probability of a text by plain counting, with the same estimates of the discounts."""
+    split = lambda text: ["<s>", *text.split(), "</s>"]
+    grams = lambda words, k: [tuple(words[i : i + k]) for i in range(len(words) - k + 1)]
+    plain = {k: Counter(g for t in texts for g in grams(split(t), k)) for k in range(1, order + 1)}
+    counts = {order: plain[order]}
+    for k in range(1, order):
+        before = Counter(g[1:] for g in plain[k + 1])
+        counts[k] = before + Counter({g: n for g, n in plain[k].items() if k > 1 and g[0] == "<s>"})
+    discounts = {}
+    for k, found in counts.items():
+        n = [sum(c == i for c in found.values()) for i in range(5)]
+        y = n[1] / (n[1] + 2 * n[2]) if all(n[1:]) else None
+        least, most = (0, 0.05, 0.1, 0.15), (0, 1, 2, 3)
+        discounts[k] = [0, *[min(most[i], max(least[i], i - (i + 1) * y * n[i + 1] / n[i])) for i in (1, 2, 3)]] if y else [0, 0.5, 1, 1.5]
+    followers = {k: {} for k in counts}
+    for k, found in counts.items():
+        for g, c in found.items():
+            followers[k].setdefault(g[:-1], []).append(c)
+
+    def chance(gram: tuple) -> float:
+        k = len(gram)
+        lower = chance(gram[1:]) if k > 1 else 1 / (len(counts[1]) + 1)
+        after = followers[k].get(gram[:-1])
+        if not after:
+            return lower
+        cut, c = discounts[k], counts[k][gram]
+        return (max(0, c - cut[min(c, 3)]) + lower * sum(cut[min(x, 3)] for x in after)) / sum(after)
+
+    return lambda text: sum(np.log10(chance(tuple(split(text)[max(0, i + 1 - order) : i + 1]))) for i in range(1, len(split(text))))
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_plain_counting(spark, order):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.5, n) % 30) for n in rng.integers(1, 40, 60)]
+    unseen = ["", "w1 new w2 w1", "w1 w2 w3 w1 w1", "new"]
+    rows = spark.createDataFrame(list(enumerate([*texts, *unseen])), "doc_id long, text string").repartition(3)
+    model = train_language_model(rows.where(f"doc_id < {len(texts)}"), model_folder(spark), order)
+    found = {r.doc_id: r.score for r in score_documents(rows, model).collect()}
+    expected = _kneser_ney(texts, order)
+    assert [found[i] for i in range(len(found))] == pytest.approx([expected(t) for t in [*texts, *unseen]])
+
+
+def test_language_model_sees_two_preceding_words_by_default(spark):
+    texts = ["a x one", "b x two"] * 20
+    rows = spark.createDataFrame(list(enumerate([*texts, "a x two"])), "doc_id long, text string")
+    model = train_language_model(rows.where(f"doc_id < {len(texts)}"), model_folder(spark))
+    found = {r.doc_id: r.score for r in score_documents(rows, model).collect()}
+    assert found[0] > found[len(texts)] + 1
+
+
 def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     rng = np.random.default_rng(2)
     clean = lambda: " ".join(f"w{i}" for i in rng.integers(0, 400, 60))
