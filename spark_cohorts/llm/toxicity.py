@@ -100,6 +100,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     `labels` has `doc_id` and `toxic` (0 or 1). Labels of 0 only serve to estimate the share of toxic
     texts. Both samples are bounded by MAX_TOXIC and MAX_UNLABELLED, and the same rows give the same model.
+    Of rows that repeat a `doc_id`, the one with the smallest text counts.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = known.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
@@ -111,8 +112,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def sample(rows: DataFrame, most: int) -> list[np.ndarray]:
         # Choose by id alone, then fetch the texts of the bounded choice.
-        chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
-        found = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", hashes("text").alias("hashes")).toPandas()
+        chosen = rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        texts = documents.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+        found = texts.select("doc_id", hashes("text").alias("hashes")).toPandas()
         return [np.asarray(h, np.int64) for h in found.sort_values("doc_id", kind="stable")["hashes"]]
 
     toxic = documents.select("doc_id").join(known.where("toxic = 1"), "doc_id", "left_semi")

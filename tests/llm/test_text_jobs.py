@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from spark_cohorts.llm import toxicity
 from spark_cohorts.llm.byte_bpe import encode_documents
 from spark_cohorts.llm.embedding_links import link_embeddings
 from spark_cohorts.llm.language_model import model_folder, score_documents, train_language_model
@@ -225,6 +226,16 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     assert 0 <= model.score(None) == model.score("") < 0.7
 
 
+def test_toxicity_samples_each_id_once(spark, monkeypatch):
+    samples = []
+    monkeypatch.setattr(toxicity, "MAX_UNLABELLED", 20)
+    monkeypatch.setattr(toxicity, "fit_nonnegative_pu", lambda toxic, other, prior: samples.extend([toxic, other]))
+    rows = [(i, f"text{i}") for i in range(30)] + [(i, f"text{i} again") for i in range(30) for _ in range(50)]
+    labels = spark.createDataFrame([(i, int(i < 5)) for i in range(10)], "doc_id long, toxic int")
+    learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert [len(s) for s in samples] == [5, 20]
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     results = [
