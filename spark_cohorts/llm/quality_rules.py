@@ -180,6 +180,12 @@ def judge_quality(documents: DataFrame, min_group: int = MIN_GROUP) -> DataFrame
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns; every row of a kept `doc_id` stays."""
-    kept = judge_quality(documents).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """The documents that pass, with all their columns; every row of a kept `doc_id` stays.
+
+    Rows without a `doc_id` each stay or go by their own text, language and source.
+    """
+    content = F.when(F.col("doc_id").isNull(), F.sha2(F.to_json(F.struct("text", "lang", "source")), 256))
+    key = F.struct("doc_id", content.alias("content"))
+    judged = judge_quality(documents.select(key.alias("doc_id"), "text", "lang", "source"))
+    kept = judged.where("kept").select(F.col("doc_id").alias("kept_key")).distinct()
+    return documents.join(kept, key == F.col("kept_key"), "left_semi")

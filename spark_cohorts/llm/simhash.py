@@ -164,6 +164,10 @@ def group_near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int
 
 
 def keep_one_per_group(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents with the smallest doc_id of each near-duplicate group, with all their columns."""
-    kept = group_near_duplicates(documents, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """The documents with the smallest doc_id of each near-duplicate group, with all their columns.
+
+    Rows without a `doc_id` have no place in that order: they all stay and displace no other document.
+    """
+    known = documents.where("doc_id is not null")
+    kept = group_near_duplicates(known, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
+    return known.join(kept, "doc_id", "left_semi").unionByName(documents.where("doc_id is null"))

@@ -17,7 +17,7 @@ from spark_cohorts.llm.packing import pack_documents
 from spark_cohorts.llm.quality_rules import judge_quality, keep_good_documents
 from spark_cohorts.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages
 from spark_cohorts.llm.sharding import assign_shards
-from spark_cohorts.llm.simhash import group_near_duplicates
+from spark_cohorts.llm.simhash import group_near_duplicates, keep_one_per_group
 from spark_cohorts.llm.toxicity import fit_nonnegative_pu, learn_toxicity, score_toxicity, word_hashes
 from spark_cohorts.llm.url_rules import judge_urls
 
@@ -236,6 +236,15 @@ def test_toxicity_samples_each_id_once(spark, monkeypatch):
     assert [len(s) for s in samples] == [5, 20]
 
 
+def test_documents_without_id_are_not_lost(spark):
+    good, other, bad = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("word", 60), ("term", 70), ("few", 5)))
+    rows = [(None, good, "en", "web", ""), (None, bad, "en", "web", ""), (1, good, "en", "web", ""), (2, other, None, None, ""), (3, bad, "en", "web", "")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = lambda df: Counter((r.doc_id, r.text) for r in df.collect())
+    assert found(keep_good_documents(table)) == Counter([(None, good), (1, good), (2, other)])
+    assert found(keep_one_per_group(table)) == Counter((r[0], r[1]) for r in rows)
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     results = [
