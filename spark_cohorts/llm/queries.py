@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spark_cohorts.llm.byte_bpe import digest_encodings
 from spark_cohorts.llm.embedding_links import link_embeddings
 from spark_cohorts.llm.language_model import model_folder, score_documents, train_language_model
+from spark_cohorts.llm.lexical_search import build_index, search
 from spark_cohorts.llm.packing import pack_documents
 from spark_cohorts.llm.quality_rules import judge_quality
 from spark_cohorts.llm.repeated_passages import remove_repeated_passages
@@ -17,6 +18,7 @@ from spark_cohorts.llm.sharding import assign_shards
 from spark_cohorts.llm.simhash import group_near_duplicates
 from spark_cohorts.llm.toxicity import is_held_out, learn_toxicity, score_toxicity
 from spark_cohorts.llm.url_rules import judge_urls
+from spark_cohorts.llm.vector_search import nearest_neighbours
 
 SHARDS = 40
 END_ID = 2
@@ -93,3 +95,15 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     model = train_language_model(documents.where(~held_out), model_folder(spark))
     return score_documents(documents, model).withColumn("held_out", held_out)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth embedding."""
+    embeddings = _table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), n=20)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that rank highest for every benchmark item, which shows where items leaked into the corpus."""
+    documents = _table(spark, folder, "documents")
+    return search(documents, build_index(documents), _table(spark, folder, "benchmark"), n=10)
