@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from spark_cohorts.functions.codes import DIABETES_CODES, DIABETES_PATTERN, code_matches
 from spark_cohorts.functions.dates import age_in_years
 from spark_cohorts.operators.joins import MAX_BROADCAST_CODES, bounded_broadcast
-from spark_cohorts.schemas import REGISTRY_VIEW
 
 COHORT_COLUMNS = (
     "patient_id",
@@ -104,7 +103,7 @@ def diabetes_registry(
     return diagnosis_cohort(dim_patients, fact_conditions, dim_codes, DIABETES_PATTERN, DIABETES_CODES, as_of)
 
 
-def publish_view(df: DataFrame, name: str = REGISTRY_VIEW) -> DataFrame:
-    """Register a cohort under a stable view name for SQL and dashboard clients."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Register a cohort as `global_temp.<name>` for all sessions of this application."""
+    df.createOrReplaceGlobalTempView(name)
+    return df.sparkSession.table(f"global_temp.{name}")

@@ -54,16 +54,20 @@ def dim_patients(patients: DataFrame) -> DataFrame:
     return patients.select(*dim_patients_columns())
 
 
-def dim_providers(providers: DataFrame) -> DataFrame:
-    """One row per raw provider record with renamed columns, values copied as written."""
-    return providers.select(
+def dim_providers_columns() -> list[Column]:
+    return [
         _copy("Id").alias("provider_id"),
         _copy("NAME").alias("name"),
         _copy("SPECIALITY").alias("specialty"),
         _copy("ORGANIZATION").alias("organization_id"),
         _copy("CITY").alias("city"),
         _copy("STATE").alias("state"),
-    )
+    ]
+
+
+def dim_providers(providers: DataFrame) -> DataFrame:
+    """One row per raw provider record with renamed columns, values copied as written."""
+    return providers.select(*dim_providers_columns())
 
 
 def dim_clinical_codes(conditions: DataFrame, observations: DataFrame | None) -> DataFrame:

@@ -49,14 +49,19 @@ def check_missing_patient_ids(dim_patients: DataFrame) -> DataFrame:
     )
 
 
+def has_negative_cost(base: Column, total: Column) -> Column:
+    """Whether either cost, as written in the extract, is below zero."""
+    return F.coalesce(parse_number(base) < 0, F.lit(False)) | F.coalesce(parse_number(total) < 0, F.lit(False))
+
+
 def check_negative_costs(encounters: DataFrame) -> DataFrame:
     """Raw encounter rows with a base or total cost below zero, judged before rounding."""
-    costs = encounters.select(
+    base, total = F.col("BASE_ENCOUNTER_COST"), F.col("TOTAL_CLAIM_COST")
+    return encounters.filter(has_negative_cost(base, total)).select(
         blank_to_null(F.col("Id")).alias("encounter_id"),
-        parse_number(F.col("BASE_ENCOUNTER_COST")).alias("base_cost"),
-        parse_number(F.col("TOTAL_CLAIM_COST")).alias("total_cost"),
+        parse_number(base).alias("base_cost"),
+        parse_number(total).alias("total_cost"),
     )
-    return costs.filter((F.col("base_cost") < 0) | (F.col("total_cost") < 0))
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -120,22 +125,72 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return orphans.select("table_name", "column_name", "value", "row_count")
 
 
-def _rule_rows(table: str, counts: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
-    """Unpivot a one-row frame of counts into (table, column, rule, violations) rows > 0."""
-    pairs = ", ".join(f"'{column}', '{rule}', `{column}__{rule}`" for column, rule in rules)
-    rows = counts.selectExpr(f"stack({len(rules)}, {pairs}) AS (column_name, rule, violations)")
-    return rows.filter("violations > 0").selectExpr(f"'{table}' AS table_name", "column_name", "rule", "violations")
+def patients_with_source(patients: DataFrame, *more: str) -> DataFrame:
+    """dim_patients beside the birth date as written, and any further columns of the extract."""
+    return patients.select(*dim_patients_columns(), F.col("BIRTHDATE").alias("source_birth"), *more)
+
+
+def encounters_with_source(encounters: DataFrame, *more: str) -> DataFrame:
+    """fact_encounters beside the costs and times as written, and any further columns of the extract."""
+    return encounters.select(
+        *fact_encounters_columns(),
+        F.col("BASE_ENCOUNTER_COST").alias("source_base"),
+        F.col("TOTAL_CLAIM_COST").alias("source_total"),
+        F.col("START").alias("source_start"),
+        F.col("STOP").alias("source_stop"),
+        *more,
+    )
+
+
+def _unusable(source: str, parse) -> Column:
+    return present(F.col(source)) & parse(F.col(source)).isNull()
+
+
+# Values beyond text lengths that the typed warehouse can't hold: (column, rule, extract column, parser).
+SOURCE_RULES = {
+    "dim_patients": [("birth_date", "bad_date", "source_birth", iso_date)],
+    "fact_encounters": [
+        ("base_cost", "bad_number", "source_base", to_money),
+        ("total_cost", "bad_number", "source_total", to_money),
+        ("start_date_id", "bad_date", "source_start", leading_iso_date),
+        ("stop_date_id", "bad_date", "source_stop", leading_iso_date),
+    ],
+}
+
+
+def type_faults(table: str) -> list[tuple[str, str, Column]]:
+    """(column, rule, condition) for everything the typed warehouse would reject in a row of `table`.
+
+    Rows of patients and encounters need their source columns, see `patients_with_source` and
+    `encounters_with_source`.
+    """
+    limits = [(column, text_limit(column)) for column in text_columns(table)]
+    # SQL text, as building so many expressions call by call takes seconds.
+    faults = [(column, "too_long", F.expr(f"length(`{column}`) > {limit}")) for column, limit in limits if limit is not None]
+    return faults + [(column, rule, _unusable(source, parse)) for column, rule, source, parse in SOURCE_RULES.get(table, [])]
+
+
+def _count_faults(table: str, rows: DataFrame) -> DataFrame:
+    """Every fault of `table` with its number of rows, where above 0; one pass over the rows."""
+    faults = type_faults(table)
+    if not faults:
+        return rows.sparkSession.createDataFrame([], "table_name string, column_name string, rule string, violations long")
+    counts = rows.agg(*[F.count_if(condition).alias(f"{column}__{rule}") for column, rule, condition in faults])
+    pairs = ", ".join(f"'{column}', '{rule}', `{column}__{rule}`" for column, rule, _ in faults)
+    found = counts.selectExpr(f"stack({len(faults)}, {pairs}) AS (column_name, rule, violations)")
+    return found.filter("violations > 0").selectExpr(f"'{table}' AS table_name", "column_name", "rule", "violations")
+
+
+def count_type_faults(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Faults per table, column and rule. Patients and encounters come with their source columns."""
+    return _union([_count_faults(table, tables[table]) for table in LOAD_ORDER if text_columns(table)])
 
 
-def _too_long(columns: list[str]) -> tuple[list[Column], list[tuple[str, str]]]:
-    aggs, rules = [], []
-    for column in columns:
-        limit = text_limit(column)
-        if limit is None:
-            continue
-        aggs.append(F.expr(f"count_if(length(`{column}`) > {limit}) AS `{column}__too_long`"))
-        rules.append((column, "too_long"))
-    return aggs, rules
+def _with_sources(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        "dim_patients": patients_with_source(raw["patients"]),
+        "fact_encounters": encounters_with_source(raw["encounters"]),
+    }
 
 
 def check_types(raw: Mapping[str, DataFrame], tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -145,63 +200,24 @@ def check_types(raw: Mapping[str, DataFrame], tables: Mapping[str, DataFrame]) -
     rules need the raw text beside the warehouse columns. The other tables need only length
     limits and are read from `tables`.
     """
-    parts = []
-
-    # dim_patients: length limits and the birth date, one pass over raw patients.
-    pat_cols = text_columns("dim_patients")
-    patients = raw["patients"].select(*dim_patients_columns(), F.col("BIRTHDATE").alias("_birth_raw"))
-    aggs, rules = _too_long(pat_cols)
-    aggs.append(
-        F.count_if(present(F.col("_birth_raw")) & iso_date(F.col("_birth_raw")).isNull()).alias("birth_date__bad_date")
-    )
-    rules.append(("birth_date", "bad_date"))
-    parts.append(_rule_rows("dim_patients", patients.agg(*aggs), rules))
-
-    # dim_providers.
-    prov = tables["dim_providers"]
-    aggs, rules = _too_long(text_columns("dim_providers"))
-    parts.append(_rule_rows("dim_providers", prov.agg(*aggs), rules))
-
-    # dim_clinical_codes, on the built dictionary.
-    aggs, rules = _too_long(text_columns("dim_clinical_codes"))
-    parts.append(_rule_rows("dim_clinical_codes", tables["dim_clinical_codes"].agg(*aggs), rules))
-
-    # fact_encounters: lengths, costs and dates from one pass over raw encounters.
-    enc = raw["encounters"].select(
-        *fact_encounters_columns(),
-        F.col("BASE_ENCOUNTER_COST").alias("_base_raw"),
-        F.col("TOTAL_CLAIM_COST").alias("_total_raw"),
-        F.col("START").alias("_start_raw"),
-        F.col("STOP").alias("_stop_raw"),
-    )
-    aggs, rules = _too_long(text_columns("fact_encounters"))
-    for column, raw_col in (("base_cost", "_base_raw"), ("total_cost", "_total_raw")):
-        aggs.append(F.count_if(present(F.col(raw_col)) & to_money(F.col(raw_col)).isNull()).alias(f"{column}__bad_number"))
-        rules.append((column, "bad_number"))
-    for column, raw_col in (("start_date_id", "_start_raw"), ("stop_date_id", "_stop_raw")):
-        aggs.append(
-            F.count_if(present(F.col(raw_col)) & leading_iso_date(F.col(raw_col)).isNull()).alias(f"{column}__bad_date")
-        )
-        rules.append((column, "bad_date"))
-    parts.append(_rule_rows("fact_encounters", enc.agg(*aggs), rules))
-
-    # fact_conditions and fact_observations: only text lengths, read from the built tables
-    # (staged Parquet in a pipeline), so the largest extract is not scanned again.
-    for table in ("fact_conditions", "fact_observations"):
-        aggs, rules = _too_long(text_columns(table))
-        parts.append(_rule_rows(table, tables[table].agg(*aggs), rules))
-    return _union(parts)
+    return count_type_faults({**tables, **_with_sources(raw)})
 
 
 def quality_report(raw: Mapping[str, DataFrame], tables: Mapping[str, DataFrame], as_of) -> DataFrame:
     """One row per rule: rule, violations, passed. All six rules always run."""
+    return report_rules(tables, _with_sources(raw), as_of)
+
+
+def report_rules(tables: Mapping[str, DataFrame], sources: Mapping[str, DataFrame], as_of) -> DataFrame:
+    """The six-rule report, given the same patients and encounters again with their source columns."""
+    negative = has_negative_cost(F.col("source_base"), F.col("source_total"))
     rules = [
         ("future_births", check_future_births(tables["dim_patients"], as_of).agg(F.count(F.lit(1)).alias("v"))),
         ("missing_patient_ids", check_missing_patient_ids(tables["dim_patients"]).select(F.col("violations").alias("v"))),
-        ("negative_costs", check_negative_costs(raw["encounters"]).agg(F.count(F.lit(1)).alias("v"))),
+        ("negative_costs", sources["fact_encounters"].agg(F.count_if(negative).alias("v"))),
         ("primary_keys", check_primary_keys(tables).agg(F.sum("row_count").alias("v"))),
         ("foreign_keys", check_foreign_keys(tables).agg(F.sum("row_count").alias("v"))),
-        ("types", check_types(raw, tables).agg(F.sum("violations").alias("v"))),
+        ("types", count_type_faults({**tables, **sources}).agg(F.sum("violations").alias("v"))),
     ]
     parts = [
         df.select(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spark_cohorts.functions.risk import DEFAULT_SEED
 from spark_cohorts.operators.features import patient_features, with_mock_label
 from spark_cohorts.operators.quality import enforce_gate, quality_report
+from spark_cohorts.plans.registry_view import publish_registry_view
 from spark_cohorts.plans.risk_model import load_risk_model, save_risk_model, train_risk_model
 from spark_cohorts.plans.scoring import score_patients
 from spark_cohorts.plans.star_schema import build_star_schema
@@ -73,6 +74,7 @@ def run_daily_refresh(
 
     def load():
         reload_warehouse(spark, paths["stage"], publish, staged_paths={"dim_patients": paths["scored_patients"]})
+        publish_registry_view(spark, publish)
 
     actions = dict(
         zip(STEPS, (extract_transform, train_model, score, data_quality, load), strict=True)

@@ -16,10 +16,12 @@ from spark_cohorts.functions.codes import DIABETES_CODES, DIABETES_PATTERN
 from spark_cohorts.functions.risk import DEFAULT_SEED
 from spark_cohorts.operators import cohorts, dimensions, facts, features, quality, rollups
 from spark_cohorts.operators.joins import materialize
-from spark_cohorts.plans import daily_refresh, risk_model, scoring
+from spark_cohorts.plans import clean_publish, daily_refresh, risk_model, scoring
+from spark_cohorts.plans.registry_view import publish_registry_view
 from spark_cohorts.plans.star_schema import build_star_schema as _build_star_schema
 from spark_cohorts.plans.star_schema import star_schema
-from spark_cohorts.session import new_work_dir, run_date
+from spark_cohorts.schemas import EXTRACT_REGISTRY_VIEW, SCORED_REGISTRY_VIEW
+from spark_cohorts.session import configured_date, new_work_dir, run_date
 from spark_cohorts.sources.extracts import read_extracts
 from spark_cohorts.sources.extracts import validate_raw_extracts as _validate
 from spark_cohorts.sources.staged import export_csv, read_staged, read_table, write_table
@@ -97,8 +99,8 @@ def patient_diagnoses(spark: SparkSession, source_dir: str, fmt: str = "parquet"
 def diagnosis_cohort(
     spark: SparkSession,
     source_dir: str,
-    pattern: str = "hypertension",
-    codes: Sequence[str] = (),
+    pattern: str = "asthma",
+    codes: Sequence[str] = ("E11.9",),
     as_of=None,
     fmt: str = "parquet",
 ) -> DataFrame:
@@ -107,12 +109,12 @@ def diagnosis_cohort(
 
 
 def diabetes_registry(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
-    """The diabetes registry, published as the view `vw_diabetes_registry`."""
-    return cohorts.publish_view(_registry(spark, source_dir, as_of, fmt))
+    """The diabetes registry over the extracts as given, also as `global_temp.vw_extract_diabetes_registry`."""
+    return cohorts.publish_view(_registry(spark, source_dir, as_of, fmt), EXTRACT_REGISTRY_VIEW)
 
 
 def _registry(spark: SparkSession, source_dir: str, as_of, fmt: str) -> DataFrame:
-    """The diabetes registry for further use, leaving the published view as it is."""
+    """The diabetes registry for further use, without a view."""
     return diagnosis_cohort(spark, source_dir, DIABETES_PATTERN, DIABETES_CODES, as_of, fmt)
 
 
@@ -324,7 +326,41 @@ def scored_diabetes_registry(
     scored = _scored_patients(spark, source_dir, as_of, seed, fmt, new_work_dir(spark, "scored_registry"))
     _, conditions, codes = _cohort_inputs(spark, source_dir, fmt)
     registry = cohorts.diabetes_registry(scored, conditions, codes, as_of)
-    return cohorts.publish_view(registry)
+    return cohorts.publish_view(registry, SCORED_REGISTRY_VIEW)
+
+
+# Publishing what passes the quality rules
+
+
+def publish_clean_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    publish_dir: str | None = None,
+    as_of=None,
+    seed: int = DEFAULT_SEED,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Score the patients, set aside every row that breaks a quality rule, and publish the rest."""
+    work, as_of = new_work_dir(spark, "clean_publish"), run_date(spark, as_of)
+    model = _fit_and_save(spark, source_dir, as_of, seed, fmt, f"{work}/model")
+    return clean_publish.publish_clean_warehouse(
+        spark, read_extracts(spark, source_dir, fmt), model.pipeline, as_of, publish_dir or f"{work}/published", work
+    )
+
+
+def published_registry(
+    spark: SparkSession,
+    source_dir: str,
+    publish_dir: str | None = None,
+    as_of=None,
+    seed: int = DEFAULT_SEED,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Publish the clean warehouse with the view `vw_diabetes_registry` over it, read by another session."""
+    publish_dir = publish_dir or f"{new_work_dir(spark, 'registry')}/published"
+    publish_clean_warehouse(spark, source_dir, publish_dir, as_of, seed, fmt)
+    view = publish_registry_view(spark, publish_dir, configured_date(spark, as_of))
+    return spark.newSession().table(view)
 
 
 # The daily run

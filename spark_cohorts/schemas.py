@@ -173,5 +173,8 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 
 EXTRACTS: tuple[str, ...] = tuple(REQUIRED_COLUMNS)
 
-# Registry view name published for SQL and dashboard clients.
+# The registry view for SQL and dashboard clients, over the published warehouse.
 REGISTRY_VIEW = "vw_diabetes_registry"
+# Views of single runs over raw extracts, in the database global_temp for all sessions of an application.
+EXTRACT_REGISTRY_VIEW = "vw_extract_diabetes_registry"
+SCORED_REGISTRY_VIEW = "vw_scored_diabetes_registry"

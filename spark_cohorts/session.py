@@ -8,6 +8,7 @@ temporary folder, so that any executor can read what another wrote.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,9 +26,9 @@ RECOMMENDED_CONF = {
     ),
 }
 
-# Run date used when none is passed: the session setting, else the extract cycle's close date.
+# Where a deployment can fix the run date of jobs that aren't given one.
 AS_OF_CONF = "spark.cohorts.asOf"
-DEFAULT_AS_OF = dt.date(2024, 6, 30)
+AS_OF_VARIABLE = "SPARK_COHORTS_AS_OF"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -37,17 +38,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def run_date(spark: SparkSession, as_of=None) -> dt.date:
-    """The reporting date: `as_of` when given, else the session setting, else DEFAULT_AS_OF."""
+def configured_date(spark: SparkSession, as_of=None) -> dt.date | None:
+    """The reporting date that was passed, or fixed by the session setting or environment variable, if any."""
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
+        as_of = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE)
     if isinstance(as_of, dt.datetime):
         return as_of.date()
-    if isinstance(as_of, dt.date):
-        return as_of
+    if not as_of or isinstance(as_of, dt.date):
+        return as_of or None
     return dt.date.fromisoformat(str(as_of))
 
 
+def run_date(spark: SparkSession, as_of=None) -> dt.date:
+    """The reporting date: the configured one, else today."""
+    return configured_date(spark, as_of) or dt.date.today()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder: `spark.checkpoint.dir`, or the context's checkpoint dir."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -2,8 +2,7 @@
 
 Both loaders work table by table in load order (dimensions before facts), replace each
 target's content with the staged rows matched by column name, and return one report row
-per table: `loaded`, `skipped` (no staged table; the target is left as it is) or `failed`.
-They raise `LoadError` after the report when any table failed. Connection addresses are
+per table: `loaded`, `skipped` (the target is left as it is) or `failed`. They raise `LoadError` after the report when any table failed. Connection addresses are
 never logged with their credentials.
 """
 
@@ -11,7 +10,6 @@ from __future__ import annotations
 
 import logging
 import re
-import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +17,7 @@ from pyspark.sql import types as T
 
 from spark_cohorts.schemas import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, WAREHOUSE_SCHEMAS, text_limit
 from spark_cohorts.sources.staged import assert_not_inside, conform, path_exists, read_table
+from spark_cohorts.sources.versions import Version, current_version, new_run, read_version, switch_version
 
 log = logging.getLogger(__name__)
 
@@ -50,46 +49,44 @@ def reload_warehouse(
     fail: bool = True,
     staged_paths: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Replace each published Parquet table under `publish_dir` with its staged rows.
+    """Publish the staged rows of every named table under `publish_dir` as one new version.
 
     `staged_paths` may point single tables elsewhere than `<stage_dir>/<table>` (for
     instance the scored patient dimension). A table whose staged folder is absent is
-    skipped and keeps its published content; its row_count is then the published count
-    (0 when it was never published). So is that of a table whose staged rows can't be read:
-    it keeps its published content, too.
+    skipped and keeps its published content.
+
+    The new tables are written beside the published ones, and readers move to them together
+    (see `sources.versions`). If any table can't be written, none is replaced: that table is
+    reported as failed, the others as skipped. row_count is what the published table holds
+    afterwards, 0 when it was never published.
     """
     assert_not_inside(publish_dir, [stage_dir, *(staged_paths or {}).values()])
-    rows = []
+    names, before, run = list(names), current_version(spark, publish_dir), new_run()
+    written, failed = {}, set()
     for name in names:
         staged = (staged_paths or {}).get(name) or f"{stage_dir.rstrip('/')}/{name}"
-        target = f"{publish_dir.rstrip('/')}/{name}"
         if not path_exists(spark, staged):
-            rows.append((name, "skipped", _published_count(spark, name, target)))
             continue
-        incoming = f"{publish_dir.rstrip('/')}/_incoming-{uuid.uuid4().hex}/{name}"
         try:
-            # Every staged row must be readable before the published table is touched.
-            read_table(spark, name, staged).write.parquet(incoming)
-            read_table(spark, name, incoming).write.mode("overwrite").parquet(target)
-            rows.append((name, "loaded", read_table(spark, name, target).count()))
+            read_table(spark, name, staged).write.parquet(f"{publish_dir.rstrip('/')}/{run}/{name}")
+            written[name] = [f"{run}/{name}"]
         except Exception as exc:
             log.error("publishing %s failed: %s", name, type(exc).__name__)
-            rows.append((name, "failed", _published_count(spark, name, target)))
-        finally:
-            _remove_own(spark, incoming.rpartition("/")[0])
-    if fail and any(r[1] == "failed" for r in rows):
+            failed.add(name)
+    after = before
+    if written and not failed:
+        after = switch_version(spark, publish_dir, before, written)
+    rows = []
+    for name in names:
+        status = "failed" if name in failed else "loaded" if name in written and not failed else "skipped"
+        rows.append((name, status, _published_count(spark, publish_dir, after, name)))
+    if fail and failed:
         raise LoadError(rows)
     return _report(spark, rows)
 
 
-def _published_count(spark: SparkSession, name: str, target: str) -> int:
-    return read_table(spark, name, target).count() if path_exists(spark, target) else 0
-
-
-def _remove_own(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that this run made."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+def _published_count(spark: SparkSession, publish_dir: str, version: Version, name: str) -> int:
+    return read_version(spark, publish_dir, version, name).count() if name in version.tables else 0
 
 
 def load_jdbc_warehouse(
@@ -143,17 +140,16 @@ def _jdbc_count(spark: SparkSession, url: str, table: str, props: dict[str, str]
 
 
 def create_warehouse_schema(spark: SparkSession, publish_dir: str, names: Iterable[str] = LOAD_ORDER) -> DataFrame:
-    """Drop and recreate each published Parquet table empty, with its warehouse types.
+    """Publish a version in which each named table is empty, with its warehouse types.
 
     Repeatable: running it twice leaves the same seven empty tables. Returns one row per
     table with its row count afterwards (0).
     """
-    rows = []
+    names, before, run = list(names), current_version(spark, publish_dir), new_run()
     for name in names:
-        target = f"{publish_dir.rstrip('/')}/{name}"
-        spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]).write.mode("overwrite").parquet(target)
-        rows.append((name, "created", read_table(spark, name, target).count()))
-    return _report(spark, rows)
+        spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]).write.parquet(f"{publish_dir.rstrip('/')}/{run}/{name}")
+    after = switch_version(spark, publish_dir, before, {name: [f"{run}/{name}"] for name in names})
+    return _report(spark, [(name, "created", _published_count(spark, publish_dir, after, name)) for name in names])
 
 
 def _sql_type(table: str, field) -> str:

@@ -37,6 +37,7 @@ def spark():
         .appName("spark_cohorts_tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.cohorts.asOf", "2024-06-30")
         .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
