@@ -133,10 +133,10 @@ def encounter_calendar(encounters: DataFrame) -> DataFrame:
     return calendar(encounter_date_bounds(encounters))
 
 
-def fact_date_bounds(
+def known_date_span(
     encounters: DataFrame, conditions: DataFrame | None, observations: DataFrame | None
 ) -> DataFrame:
-    """One row: the earliest and latest valid date any given fact table refers to.
+    """One row, `lo` and `hi`: the earliest and latest valid date of the given tables, null when they have none.
 
     Each table is reduced to one row by its own global aggregate (combined map-side), so the
     scans run in parallel and only one row per table meets at the end. Tables passed as None
@@ -154,21 +154,26 @@ def fact_date_bounds(
         spans = spans.unionByName(span(conditions, ["START"]))
     if observations is not None:
         spans = spans.unionByName(span(observations, ["DATE"]))
-    return spans.agg(
-        F.coalesce(F.min("lo"), F.lit(DEFAULT_FIRST_DAY)).alias("first_day"),
-        F.coalesce(F.max("hi"), F.lit(DEFAULT_LAST_DAY)).alias("last_day"),
+    return spans.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+
+def fact_calendar(span: DataFrame) -> DataFrame:
+    """Every day of a one-row span, or of the default bounds, plus the 1900-01-01 unknown-date row."""
+    bounds = span.select(
+        F.coalesce("lo", F.lit(DEFAULT_FIRST_DAY)).alias("first_day"),
+        F.coalesce("hi", F.lit(DEFAULT_LAST_DAY)).alias("last_day"),
+    )
+    unknown = F.lit(UNKNOWN_DATE)
+    sentinel = bounds.filter(~unknown.between(F.col("first_day"), F.col("last_day"))).select(
+        *date_parts(unknown.alias("_day"))
     )
+    return calendar(bounds).unionByName(sentinel)
 
 
 def dim_date(encounters: DataFrame, conditions: DataFrame | None, observations: DataFrame | None) -> DataFrame:
-    """Every day between the earliest and latest fact date, plus the 1900-01-01 unknown-date row.
+    """Every day between the earliest and latest fact date, plus the unknown-date row.
 
     Passing None for conditions or observations gives the calendar that covers the other
     tables' dates, enough for a roll-up of encounters and cheaper to build.
     """
-    bounds = fact_date_bounds(encounters, conditions, observations)
-    unknown = F.lit(UNKNOWN_DATE)
-    sentinel = bounds.filter(~unknown.between(F.col("first_day"), F.col("last_day"))).select(
-        *date_parts(unknown.alias("_day"))
-    )
-    return calendar(bounds).unionByName(sentinel)
+    return fact_calendar(known_date_span(encounters, conditions, observations))

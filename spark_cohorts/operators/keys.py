@@ -33,6 +33,7 @@ def with_surrogate_key(df: DataFrame, name: str, max_broadcast_segments: int = M
 
     `df` is a frame read from extract files (see `sources.extracts.with_input_order`).
     """
+    stored = ORDER_FILE in df.columns
     df = with_input_order(df)
     seg = [ORDER_FILE, ORDER_SPLIT]
     segments = df.groupBy(*seg).agg(F.count(F.lit(1)).alias("_seg_rows"), F.min(ORDER_ROW).alias("_seg_first"))
@@ -42,7 +43,8 @@ def with_surrogate_key(df: DataFrame, name: str, max_broadcast_segments: int = M
         "_seg_first",
         F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias("_seg_offset"),
     )
-    if _segment_bound(df) <= max_broadcast_segments:
+    # Stored order columns name the files of an earlier read, which today's file listing doesn't bound.
+    if not stored and _segment_bound(df) <= max_broadcast_segments:
         offsets = F.broadcast(offsets)
     keyed = df.join(offsets, seg, "inner")
     key = (F.col("_seg_offset") + (F.col(ORDER_ROW) - F.col("_seg_first")) + F.lit(1)).cast("long")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spark_cohorts.functions.codes import DIABETES_CODES, DIABETES_PATTERN
 from spark_cohorts.functions.risk import DEFAULT_SEED
-from spark_cohorts.operators import cohorts, dimensions, facts, features, quality, rollups
+from spark_cohorts.operators import cohorts, comorbidities, dimensions, facts, features, quality, readmissions, rollups
 from spark_cohorts.operators.joins import materialize
-from spark_cohorts.plans import clean_publish, daily_refresh, risk_model, scoring
+from spark_cohorts.plans import clean_publish, daily_refresh, evaluation, risk_model, scoring
 from spark_cohorts.plans.registry_view import publish_registry_view
 from spark_cohorts.plans.star_schema import build_star_schema as _build_star_schema
 from spark_cohorts.plans.star_schema import star_schema
@@ -118,6 +118,17 @@ def _registry(spark: SparkSession, source_dir: str, as_of, fmt: str) -> DataFram
     return diagnosis_cohort(spark, source_dir, DIABETES_PATTERN, DIABETES_CODES, as_of, fmt)
 
 
+def registry_comorbidities(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Other diagnoses of diabetes registry patients, and their share there and among all other patients."""
+    return comorbidities.registry_comorbidities(*_cohort_inputs(spark, source_dir, fmt))
+
+
+def registry_lab_control(spark: SparkSession, source_dir: str, threshold: float = 7.0, fmt: str = "parquet") -> DataFrame:
+    """Diabetes registry patients whose latest HbA1c is above `threshold` percent."""
+    observations = fact_observations(spark, source_dir, fmt)
+    return comorbidities.registry_lab_control(*_cohort_inputs(spark, source_dir, fmt), observations, threshold)
+
+
 # Staging, export and publishing
 
 
@@ -329,6 +340,19 @@ def scored_diabetes_registry(
     return cohorts.publish_view(registry, SCORED_REGISTRY_VIEW)
 
 
+def evaluate_risk_model(
+    spark: SparkSession, source_dir: str, as_of=None, seed: int = DEFAULT_SEED, fmt: str = "parquet"
+) -> DataFrame:
+    """Log loss and area under the curve of the risk model, by five-fold cross-validation."""
+    examples = features.with_mock_label(_features(spark, source_dir, as_of, fmt), seed)
+    return evaluation.evaluate_risk_model(examples, new_work_dir(spark, "evaluation"))
+
+
+def readmission_outcomes(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
+    """Whether the patient of each inpatient stay was readmitted within 30 days."""
+    return readmissions.readmission_outcomes(fact_encounters(spark, source_dir, fmt), run_date(spark, as_of))
+
+
 # Publishing what passes the quality rules
 
 

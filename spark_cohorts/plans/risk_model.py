@@ -37,7 +37,7 @@ MAX_ITERATIONS = 500
 
 
 class TrainingError(ValueError):
-    """The examples cannot define a model: one label class only, or no known age."""
+    """The examples define no model: one label class only, no known age, or no minimum within the iterations allowed."""
 
 
 @dataclass(frozen=True)
@@ -67,11 +67,11 @@ def scaling_stage(means: dict[str, float], stds: dict[str, float]) -> SQLTransfo
     return SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")
 
 
-def train_risk_model(examples: DataFrame, label: str = "label") -> RiskModel:
+def train_risk_model(examples: DataFrame, label: str = "label", max_iterations: int = MAX_ITERATIONS) -> RiskModel:
     """Fit the standardised three-feature logistic regression on all example rows.
 
     `examples` holds the three features and a 0/1 label column. Raises TrainingError when the
-    labels hold one class only or no example has an age.
+    labels hold one class only, no example has an age, or the fit hasn't converged after `max_iterations`.
     """
     data = examples.select(*FEATURES, F.col(label).cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -97,7 +97,7 @@ def train_risk_model(examples: DataFrame, label: str = "label") -> RiskModel:
                     standardization=False,
                     fitIntercept=True,
                     tol=TOLERANCE,
-                    maxIter=MAX_ITERATIONS,
+                    maxIter=max_iterations,
                 ),
             ]
         )
@@ -105,6 +105,8 @@ def train_risk_model(examples: DataFrame, label: str = "label") -> RiskModel:
     finally:
         data.unpersist()
     lr = fitted.stages[-1]
+    if lr.summary.totalIterations >= max_iterations:
+        raise TrainingError(f"the fit hasn't converged after {max_iterations} iterations")
     weights = lr.coefficients.toArray().tolist()
     return RiskModel(fitted, means, stds, dict(zip(FEATURES, weights, strict=True)), float(lr.intercept))
 

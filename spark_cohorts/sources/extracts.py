@@ -20,6 +20,7 @@ the scan.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,10 @@ ORDER_SPLIT = "_src_split"
 ORDER_ROW = "_src_row"
 ORDER_COLUMNS = (ORDER_FILE, ORDER_SPLIT, ORDER_ROW)
 
+# For ingesting: a record must have exactly the fields of its header, and every file the same header.
+# Without column pruning the parser sees whole records even when few columns are read.
+STRICT_CSV_OPTIONS = {"mode": "FAILFAST", "columnPruning": "false", "enforceSchema": "false"}
+
 # CSV as the extracts are written: a header row, double quotes doubled inside quoted values.
 # Quoted values may contain line breaks, so each file is read by one task: deliver large extracts
 # as many files. Pass csv_options={"multiLine": "false"} to split files known to have no such breaks.
@@ -113,7 +118,11 @@ def read_extract(
     missing = sorted(set(required) - set(df.columns))
     if missing:
         raise ExtractError(f"extract {label} lacks required columns {missing}")
-    casts = {f.name: F.col(f.name).cast("string") for f in df.schema.fields if not isinstance(f.dataType, T.StringType)}
+    casts = {
+        f.name: F.col(f.name).cast("string")
+        for f in df.schema.fields
+        if not isinstance(f.dataType, T.StringType) and f.name not in ORDER_COLUMNS
+    }
     if casts:
         df = df.withColumns(casts)
     return df
@@ -140,6 +149,31 @@ def read_extracts(
     }
 
 
+def ingest_csv_extracts(
+    spark: SparkSession, source_dir: str, stage_dir: str, csv_options: dict[str, str] | None = None
+) -> DataFrame:
+    """Stage the five CSV extracts as Parquet, record by record as they were delivered.
+
+    A record with more or fewer fields than its header stops the job. The input-order columns are
+    written along in the same pass, so keys derived from the staged extracts never depend on how the
+    files are read again. One row per extract: extract, row_count and line_break_values, the values
+    that contain a line feed. `read_extracts(spark, stage_dir)` reads what was staged.
+    """
+    strict = {**STRICT_CSV_OPTIONS, **(csv_options or {})}
+    parts = []
+    for name, df in read_extracts(spark, source_dir, "csv", csv_options=strict).items():
+        columns = df.columns
+        with_input_order(df).write.parquet(extract_path(stage_dir, name))
+        breaks = [F.count_if(F.contains(F.col(f"`{c}`"), F.lit("\n"))) for c in columns]
+        staged = spark.read.parquet(extract_path(stage_dir, name))
+        parts.append(
+            staged.agg(F.count(F.lit(1)).alias("row_count"), sum(breaks, F.lit(0)).cast("long").alias("line_break_values")).select(
+                F.lit(name).alias("extract"), "row_count", "line_break_values"
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def validate_raw_extracts(
     spark: SparkSession,
     source_dir: str,
