@@ -207,7 +207,7 @@ FROM (SELECT CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) A
 )
 
 DIABETES_REGISTRY_SQL = _cohort("diabetes", "'44054006', 'E08', 'E09', 'E10', 'E11', 'E13'")
-HYPERTENSION_COHORT_SQL = _cohort("hypertension", "")
+ASTHMA_COHORT_SQL = _cohort("asthma", "'E11.9'")
 
 PATIENT_DIAGNOSES_SQL = (
     _with(DIM_PATIENTS, DIM_CLINICAL_CODES, FACT_CONDITIONS)
@@ -537,6 +537,163 @@ UNION ALL SELECT 'data_quality', CASE WHEN failed THEN 'failed' ELSE 'succeeded'
 UNION ALL SELECT 'load', CASE WHEN failed THEN 'skipped' ELSE 'succeeded' END FROM failures
 """
 
+READMISSION_OUTCOMES_SQL = (
+    _with(FACT_ENCOUNTERS)
+    + """, stays AS (
+  SELECT DISTINCT encounter_id, patient_id, start_date_id, stop_date_id
+  FROM fact_encounters WHERE encounter_id IS NOT NULL AND encounter_class = 'inpatient'
+),
+followed AS (
+  SELECT s.encounter_id, s.patient_id, s.stop_date_id AS discharge_date_id,
+         min(n.start_date_id) AS next_admission_date_id,
+         strptime(CAST(s.stop_date_id AS VARCHAR), '%Y%m%d')::DATE AS discharged,
+         strptime(CAST(min(n.start_date_id) AS VARCHAR), '%Y%m%d')::DATE AS readmission
+  FROM stays s
+  LEFT JOIN stays n ON n.patient_id = s.patient_id AND n.encounter_id <> s.encounter_id AND n.start_date_id > s.stop_date_id
+  WHERE s.stop_date_id <> 19000101
+  GROUP BY s.encounter_id, s.patient_id, s.stop_date_id
+)
+SELECT encounter_id, patient_id, discharge_date_id, next_admission_date_id,
+       CASE WHEN readmission - discharged <= 30 THEN true
+            WHEN DATE '2024-06-30' - discharged < 30 THEN NULL ELSE false END AS readmitted
+FROM followed
+"""
+)
+
+REGISTRY_PATIENTS = r"""
+registry_codes AS (
+  SELECT code FROM dim_clinical_codes
+  WHERE contains(lower(description), 'diabetes') OR code IN ('44054006', 'E08', 'E09', 'E10', 'E11', 'E13')
+),
+registry_patients AS (
+  SELECT DISTINCT patient_id FROM fact_conditions
+  WHERE condition_code IN (SELECT code FROM registry_codes) AND patient_id IN (SELECT patient_id FROM dim_patients)
+)"""
+
+REGISTRY_COMORBIDITIES_SQL = (
+    _with(DIM_PATIENTS, DIM_CLINICAL_CODES, FACT_CONDITIONS, REGISTRY_PATIENTS)
+    + """, other_patients AS (
+  SELECT DISTINCT patient_id FROM dim_patients
+  WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM registry_patients)
+),
+counts AS (
+  SELECT f.condition_code, count(DISTINCT r.patient_id) AS registry_patients, count(DISTINCT o.patient_id) AS other_patients
+  FROM fact_conditions f
+  LEFT JOIN registry_patients r ON f.patient_id = r.patient_id
+  LEFT JOIN other_patients o ON f.patient_id = o.patient_id
+  GROUP BY f.condition_code
+)
+SELECT n.condition_code, c.description AS diagnosis, n.registry_patients, n.other_patients,
+       n.registry_patients / (SELECT count(*) FROM registry_patients) AS registry_share,
+       n.other_patients / nullif((SELECT count(*) FROM other_patients), 0) AS other_share
+FROM counts n JOIN dim_clinical_codes c ON n.condition_code = c.code
+WHERE n.registry_patients > 0 AND c.code NOT IN (SELECT code FROM registry_codes)
+"""
+)
+
+REGISTRY_LAB_CONTROL_SQL = (
+    _with(DIM_PATIENTS, DIM_CLINICAL_CODES, FACT_CONDITIONS, FACT_OBSERVATIONS, REGISTRY_PATIENTS)
+    + """
+SELECT patient_id, numeric_value AS hba1c, date_id FROM (
+  SELECT o.*, row_number() OVER (PARTITION BY patient_id
+                                 ORDER BY CASE date_id WHEN 19000101 THEN 0 ELSE date_id END DESC, observation_id DESC) AS rk
+  FROM fact_observations o JOIN dim_clinical_codes c ON o.observation_code = c.code
+  WHERE numeric_value IS NOT NULL AND units = '%' AND patient_id IN (SELECT patient_id FROM registry_patients)
+    AND (contains(lower(c.description), 'glycated hemoglobin') OR contains(lower(c.description), 'hemoglobin a1c'))
+) latest WHERE rk = 1 AND numeric_value > 7.0
+"""
+)
+
+_USABLE_DATE = f"""CASE WHEN regexp_full_match(%s, {_LEADING_DATE}) THEN TRY_CAST(substr(%s, 1, 10) AS DATE) END"""
+
+
+def _bad_date(column: str) -> str:
+    return f"nullif({column}, '') IS NOT NULL AND ({_USABLE_DATE % (column, column)}) IS NULL"
+
+
+def _bad_cost(column: str) -> str:
+    return (
+        f"nullif({column}, '') IS NOT NULL AND NOT (regexp_full_match({column}, {_NUMBER})"
+        f" AND coalesce(TRY_CAST({column} AS DECIMAL(10,2)) IS NOT NULL AND TRY_CAST({column} AS DOUBLE) >= 0, false))"
+    )
+
+
+PUBLISH_CLEAN_WAREHOUSE_SQL = (
+    _with(*_ALL_TABLES)
+    + f""",
+patient_rows AS (
+  SELECT nullif("Id", '') AS id, row_number() OVER () AS pos,
+         nullif("Id", '') IS NULL OR length("Id") > 255 OR length("FIRST") > 255 OR length("LAST") > 255
+         OR length("GENDER") > 50 OR length("RACE") > 100 OR length("ETHNICITY") > 100 OR length("MARITAL") > 50
+         OR length("CITY") > 255 OR length("STATE") > 255 OR length(regexp_replace("ZIP", '\\.0$', '')) > 50
+         OR length("BIRTHDATE") > 10 OR {_bad_date('"BIRTHDATE"')}
+         OR TRY_CAST("BIRTHDATE" AS DATE) > DATE '2024-06-30' AS bad
+  FROM patients
+),
+provider_rows AS (
+  SELECT nullif("Id", '') AS id, row_number() OVER () AS pos,
+         nullif("Id", '') IS NULL OR length("Id") > 255 OR length("NAME") > 255 OR length("SPECIALITY") > 255
+         OR length("ORGANIZATION") > 255 OR length("CITY") > 255 OR length("STATE") > 255 AS bad
+  FROM providers
+),
+encounter_rows AS (
+  SELECT nullif("Id", '') AS id, row_number() OVER () AS pos, nullif("PATIENT", '') AS patient, nullif("PROVIDER", '') AS provider,
+         nullif("Id", '') IS NULL OR length("Id") > 255 OR length("PATIENT") > 255 OR length("PROVIDER") > 255
+         OR length("ENCOUNTERCLASS") > 100 OR length("REASONCODE") > 255
+         OR {_bad_cost('"BASE_ENCOUNTER_COST"')} OR {_bad_cost('"TOTAL_CLAIM_COST"')}
+         OR {_bad_date('"START"')} OR {_bad_date('"STOP"')} AS bad
+  FROM encounters
+),
+marked_patients AS (
+  SELECT *, CASE WHEN coalesce(bad, false) THEN 'invalid'
+                 WHEN row_number() OVER (PARTITION BY id, coalesce(bad, false) ORDER BY pos) > 1 THEN 'duplicate' ELSE 'published' END AS outcome
+  FROM patient_rows
+),
+marked_providers AS (
+  SELECT *, CASE WHEN coalesce(bad, false) THEN 'invalid'
+                 WHEN row_number() OVER (PARTITION BY id, coalesce(bad, false) ORDER BY pos) > 1 THEN 'duplicate' ELSE 'published' END AS outcome
+  FROM provider_rows
+),
+marked_codes AS (SELECT code AS id, CASE WHEN length(code) > 255 THEN 'invalid' ELSE 'published' END AS outcome FROM dim_clinical_codes),
+known_patients AS (SELECT id FROM marked_patients WHERE outcome = 'published'),
+known_codes AS (SELECT id FROM marked_codes WHERE outcome = 'published'),
+marked_encounters AS (
+  SELECT *, CASE WHEN coalesce(bad, false) THEN 'invalid'
+                 WHEN row_number() OVER (PARTITION BY id, coalesce(bad, false) ORDER BY pos) > 1 THEN 'duplicate'
+                 WHEN (patient IS NOT NULL AND patient NOT IN (SELECT id FROM known_patients))
+                   OR (provider IS NOT NULL AND provider NOT IN (SELECT id FROM marked_providers WHERE outcome = 'published'))
+                 THEN 'orphan' ELSE 'published' END AS outcome
+  FROM encounter_rows
+),
+known_encounters AS (SELECT id FROM marked_encounters WHERE outcome = 'published'),
+marked_facts AS (
+  SELECT table_name,
+         CASE WHEN greatest(length(patient_id), length(encounter_id), length(code), length(text_value)) > 255 OR length(units) > 50 THEN 'invalid'
+              WHEN (patient_id IS NOT NULL AND patient_id NOT IN (SELECT id FROM known_patients))
+                OR (encounter_id IS NOT NULL AND encounter_id NOT IN (SELECT id FROM known_encounters))
+                OR (code IS NOT NULL AND code NOT IN (SELECT id FROM known_codes))
+              THEN 'orphan' ELSE 'published' END AS outcome
+  FROM (
+    SELECT 'fact_conditions' AS table_name, patient_id, encounter_id, condition_code AS code, NULL AS text_value, NULL AS units FROM fact_conditions
+    UNION ALL
+    SELECT 'fact_observations', patient_id, encounter_id, observation_code, text_value, units FROM fact_observations
+  ) facts
+),
+outcomes AS (
+  SELECT 'dim_patients' AS table_name, outcome FROM marked_patients
+  UNION ALL SELECT 'dim_providers', outcome FROM marked_providers
+  UNION ALL SELECT 'dim_clinical_codes', outcome FROM marked_codes
+  UNION ALL SELECT 'dim_date', 'published' FROM dim_date
+  UNION ALL SELECT 'fact_encounters', outcome FROM marked_encounters
+  UNION ALL SELECT table_name, outcome FROM marked_facts
+)
+SELECT table_name, count(*) AS staged_rows, count(*) FILTER (WHERE outcome = 'invalid') AS invalid_rows,
+       count(*) FILTER (WHERE outcome = 'duplicate') AS duplicate_rows, count(*) FILTER (WHERE outcome = 'orphan') AS orphan_rows,
+       count(*) FILTER (WHERE outcome = 'published') AS published_rows
+FROM outcomes GROUP BY table_name
+"""
+)
+
 # Job name -> the statement stating its result.
 QUERIES: dict[str, str] = {
     "validate_raw_extracts": VALIDATE_RAW_EXTRACTS_SQL,
@@ -546,7 +703,7 @@ QUERIES: dict[str, str] = {
     "quality_gate": QUALITY_GATE_SQL,
     "run_daily_refresh": RUN_DAILY_REFRESH_SQL,
     "diabetes_registry": DIABETES_REGISTRY_SQL,
-    "diagnosis_cohort": HYPERTENSION_COHORT_SQL,
+    "diagnosis_cohort": ASTHMA_COHORT_SQL,
     "check_future_births": CHECK_FUTURE_BIRTHS_SQL,
     "check_missing_patient_ids": CHECK_MISSING_PATIENT_IDS_SQL,
     "check_negative_costs": CHECK_NEGATIVE_COSTS_SQL,
@@ -572,4 +729,8 @@ QUERIES: dict[str, str] = {
     "provider_workload": PROVIDER_WORKLOAD_SQL,
     "registry_onset_by_year": REGISTRY_ONSET_BY_YEAR_SQL,
     "latest_lab_values": LATEST_LAB_VALUES_SQL,
+    "readmission_outcomes": READMISSION_OUTCOMES_SQL,
+    "registry_comorbidities": REGISTRY_COMORBIDITIES_SQL,
+    "registry_lab_control": REGISTRY_LAB_CONTROL_SQL,
+    "publish_clean_warehouse": PUBLISH_CLEAN_WAREHOUSE_SQL,
 }

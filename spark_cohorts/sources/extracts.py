@@ -163,7 +163,12 @@ def ingest_csv_extracts(
     parts = []
     for name, df in read_extracts(spark, source_dir, "csv", csv_options=strict).items():
         columns = df.columns
-        with_input_order(df).write.parquet(extract_path(stage_dir, name))
+        try:
+            with_input_order(df).write.parquet(extract_path(stage_dir, name))
+        except Exception as exc:
+            if "MALFORMED_CSV_RECORD" in str(exc):
+                raise ExtractError(f"extract {name} has a record that doesn't fit its header") from exc
+            raise
         breaks = [F.count_if(F.contains(F.col(f"`{c}`"), F.lit("\n"))) for c in columns]
         staged = spark.read.parquet(extract_path(stage_dir, name))
         parts.append(

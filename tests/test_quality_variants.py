@@ -7,6 +7,7 @@ import pytest
 from spark_cohorts.plans import jobs
 from spark_cohorts.plans.daily_refresh import run_daily_refresh
 from spark_cohorts.sources.staged import read_staged
+from spark_cohorts.sources.versions import read_published
 from tests.edge_fixture import write_extracts
 
 AS_OF = dt.date(2024, 6, 30)
@@ -51,13 +52,13 @@ def test_failed_gate_publishes_nothing(spark, tmp_path):
     clean = write_extracts(str(tmp_path / "clean"))
     first = dict(run_daily_refresh(spark, clean, str(tmp_path / "run1"), AS_OF, publish_dir=publish, fmt="csv").collect())
     assert all(status == "succeeded" for status in first.values())
-    before = {name: sorted(map(tuple, df.collect())) for name, df in read_staged(spark, publish).items()}
+    before = {name: sorted(map(tuple, df.collect())) for name, df in read_published(spark, publish).items()}
     assert len(before) == 7
 
     bad = write_extracts(str(tmp_path / "bad"), {"encounters": (",p4,d1,", ",p4,d9,")})
     second = dict(run_daily_refresh(spark, bad, str(tmp_path / "run2"), AS_OF, publish_dir=publish, fmt="csv").collect())
     assert second["data_quality"] == "failed" and second["load"] == "skipped"
-    after = {name: sorted(map(tuple, df.collect())) for name, df in read_staged(spark, publish).items()}
+    after = {name: sorted(map(tuple, df.collect())) for name, df in read_published(spark, publish).items()}
     assert after == before
 
 

@@ -8,6 +8,7 @@ from spark_cohorts.operators.rollups import latest_numeric_values
 from spark_cohorts.schemas import WAREHOUSE_SCHEMAS
 from spark_cohorts.sources.extracts import read_extract
 from spark_cohorts.sources.staged import write_table
+from spark_cohorts.sources.versions import read_published
 from spark_cohorts.sources.warehouse import LoadError, reload_warehouse
 
 
@@ -45,4 +46,4 @@ def test_a_failed_reload_keeps_the_published_table(spark, tmp_path):
         reload_warehouse(spark, str(stage), str(publish), ["dim_clinical_codes"])
     report = reload_warehouse(spark, str(stage), str(publish), ["dim_clinical_codes"], fail=False).first()
     assert (report.status, report.row_count) == ("failed", 2)
-    assert not list(publish.glob("_incoming*"))
+    assert read_published(spark, str(publish))["dim_clinical_codes"].count() == 2

@@ -4,7 +4,7 @@ import duckdb
 
 from spark_cohorts.plans.star_schema import build_star_schema
 from spark_cohorts.schemas import LOAD_ORDER, WAREHOUSE_SCHEMAS
-from spark_cohorts.sources.staged import read_staged
+from spark_cohorts.sources.versions import read_published
 from spark_cohorts.sources.warehouse import create_warehouse_schema, redact, reload_warehouse, warehouse_ddl
 
 
@@ -13,7 +13,7 @@ def test_create_schema_is_repeatable_and_typed(spark, tmp_path):
     for _ in range(2):
         report = {r.table_name: r.row_count for r in create_warehouse_schema(spark, target).collect()}
         assert report == {name: 0 for name in LOAD_ORDER}
-    tables = read_staged(spark, target)
+    tables = read_published(spark, target)
     assert {name: df.schema for name, df in tables.items()} == WAREHOUSE_SCHEMAS
 
 
