@@ -12,6 +12,8 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 1 << 16
 # Tokens packed at a time and distinct words remembered; both only bound memory.
 TOKENS_AT_ONCE = 1 << 21
-MAX_KNOWN = 300_000
+MAX_KNOWN = 1_000_000
 
 PIECE_SCHEMA = (
     "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -49,8 +51,9 @@ class WordEncoder:
         split = [t.split() for t in texts]
         new = list({w for words in split for w in words if w not in self.known})
         if len(self.known) + len(new) > MAX_KNOWN:
-            self.known.clear()
-            new = list({w for words in split for w in words})
+            # Words met early are mostly the frequent ones; the later half makes room.
+            self.known = dict(islice(self.known.items(), MAX_KNOWN // 2))
+            new = list({w for words in split for w in words if w not in self.known})
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
@@ -58,6 +61,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@cache
+def worker_encoder(tokenizer_path: str) -> WordEncoder:
+    """This worker's encoder, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_path)
+
+
 class Packer:
     """Packs pieces (length, number, start) of numbered documents; lengths are in tokens."""
 
@@ -117,7 +126,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, tiers
     ending = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer_path), Packer(tiers)
+        encoder, packer = worker_encoder(tokenizer_path), Packer(tiers)
         first = TaskContext.get().partitionId() << 40
         ids: dict[int, tuple[object, bytes]] = {}
         counts, number, sequence, held = dict.fromkeys(tiers, 0), 0, first, 0
