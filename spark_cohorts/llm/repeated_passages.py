@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_cohorts.llm.hashing import BYTE_VALUES, mix, substring_hashes
-from spark_cohorts.llm.staging import stage, whole_groups
+from spark_cohorts.llm.staging import free_name, stage, whole_groups
 
 GRAM = 32
 # Windows handled as one stretch of text; longer runs with one smallest hash are cut.
@@ -118,6 +118,39 @@ def equal_windows(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return order, differs
 
 
+def _alike(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+    """`rows` cut down to runs of windows whose hash occurs twice; no others can be equal.
+
+    Windows of divided groups stay, as their partner may be in another part.
+    """
+    contents, windows = rows["content"].tolist(), rows["windows"].to_numpy()
+    sizes = np.array([len(c) for c in contents])
+    owner = np.repeat(np.arange(len(rows)), windows)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    at = (np.cumsum(sizes) - sizes)[owner] + offset
+    hashes = substring_hashes(np.frombuffer(b"".join(contents), np.uint8), at, at + length)
+    order = np.argsort(hashes)
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    stays = rows["divided"].to_numpy(bool)[owner]
+    stays[order[same]] = stays[order[same + 1]] = True
+    edge = np.r_[True, owner[1:] != owner[:-1], True]
+    begin = np.flatnonzero(stays & (edge[:-1] | ~np.r_[False, stays[:-1]]))
+    count = np.flatnonzero(stays & (edge[1:] | ~np.r_[stays[1:], False])) + 1 - begin
+    first = offset[begin]
+    cut = [contents[i][a:b] for i, a, b in zip(owner[begin], first, first + count + length - 1, strict=True)]
+    kept = rows.iloc[owner[begin]].reset_index(drop=True)
+    return kept.assign(content=cut, start=kept["start"] + first, windows=count)
+
+
+def _merge_neighbours(rows: pd.DataFrame) -> pd.DataFrame:
+    """Stretches that follow each other in a text, as one."""
+    rows = rows.sort_values(["doc_id", "start"])
+    doc, start, stop = rows["doc_id"].to_numpy(), rows["start"].to_numpy(), (rows["start"] + rows["windows"]).to_numpy()
+    first = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != stop[:-1])][: len(rows)])
+    last = np.r_[first[1:], len(rows)][: len(first)] - 1
+    return rows.iloc[first].assign(windows=stop[last] - start[first])
+
+
 def _compare(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Runs of windows that repeat earlier ones among whole groups, and digests of windows that others may repeat."""
     parts = [c + b"\xff" + i.to_bytes(4, "big") for i, c in enumerate(rows["content"])]  # 0xFF never occurs in UTF-8
@@ -165,7 +198,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
                 # A stretch that this block already holds earlier is settled here and needs no partner.
                 rows["settled"] = (np.diff(rows["least"], prepend=0) == 0) & (np.diff(rows["content"], prepend=0) == 0) & (np.arange(len(rows)) > 0)
                 rows["settled"] &= (np.diff(rows["doc_id"], prepend=0) != 0) | (np.diff(rows["start"], prepend=0) != 0)
-                yield rows
+                yield pd.concat([rows[~rows["settled"]], _merge_neighbours(rows[rows["settled"]])])
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Pass over sorted stretches: later copies are repeats; those with unlike partners or repeats inside stay open."""
@@ -198,7 +231,8 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     key = F.when(F.col("settled"), F.xxhash64("doc_id", "start")).otherwise(F.col("least"))
     found = texts.mapInPandas(cut, columns).withColumn("least", key).repartition("least")
     found = found.sortWithinPartitions("least", "content", "doc_id", "start").mapInPandas(settle, columns + ", open boolean")
-    found = stage(found.select("least", "doc_id", "start", "windows", "open"), "repeated_stretches")
+    found = found.select(F.when(F.col("open"), F.col("least")).alias("least"), "doc_id", "start", "windows", "open")
+    found = stage(found, "repeated_stretches")
     alike = found.where("not open").select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
 
     sizes = found.where("open").groupBy("least").agg(F.count("*").alias("n")).where(f"n > {MAX_GROUP}")
@@ -211,17 +245,22 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     )
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["part", "doc_id", "start", "windows", "divided", "content"]
         for batch in batches:
+            rows: list[tuple] = []
             for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
                 data = text.encode()
-                yield pd.DataFrame(
-                    [(s["part"], doc_id, s["start"], s["windows"], s["divided"], data[s["start"] : s["start"] + s["windows"] + length - 1]) for s in wanted],
-                    columns=["part", "doc_id", "start", "windows", "divided", "content"],
-                )
+                rows += [(s["part"], doc_id, s["start"], s["windows"], s["divided"], data[s["start"] : s["start"] + s["windows"] + length - 1]) for s in wanted]
+                if len(rows) >= STRETCHES_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "part", STRETCHES_AT_ONCE):
-            yield _compare(rows.reset_index(drop=True), length)
+            rows = _alike(rows, length)
+            if len(rows):
+                yield _compare(rows, length)
 
     wanted = unsure.groupBy("doc_id").agg(F.collect_list("s").alias("wanted"))
     compared = texts.join(wanted, "doc_id").mapInPandas(
@@ -237,14 +276,8 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     return alike.unionByName(compared.where("digest is null").select(spans)).unionByName(across.select(spans))
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
-    """`documents` with `kept` (the bytes left), `n_bytes`, `n_removed` and `n_spans`.
-
-    Every byte goes that lies in a `length`-byte string which also starts earlier: in a document
-    with a smaller doc_id, or earlier in the same one. Strings are judged on the input. A null text
-    counts as empty. Rows that repeat a doc_id must repeat its text; they count as one document and
-    are all returned alike. Rows with a null doc_id are left whole and match nothing.
-    """
+def _with_left_over(documents: DataFrame, length: int, name: str) -> DataFrame:
+    """`documents` and a struct column of what is left of each text."""
     spans = repeated_spans(documents, length)
     spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
@@ -265,21 +298,33 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
 
     every = [F.col(f"d.`{c}`") for c in documents.columns]
     joined = documents.alias("d").join(spans.alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left")
-    return joined.select(*every, remove("d.text", "s.spans").alias("left_over")).select(*[F.col(f"`{c}`") for c in documents.columns], "left_over.*")
+    return joined.select(*every, remove("d.text", "s.spans").alias(name))
+
+
+def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
+    """`doc_id` with `kept` (the bytes left), `n_bytes`, `n_removed` and `n_spans` for every document.
+
+    Every byte goes that lies in a `length`-byte string which also starts earlier: in a document
+    with a smaller doc_id, or earlier in the same one. Strings are judged on the input. A null text
+    counts as empty. Rows that repeat a doc_id must repeat its text; they count as one document and
+    are all returned alike. Rows with a null doc_id are left whole and match nothing.
+    """
+    return _with_left_over(documents.select("doc_id", "text"), length, "left_over").select("doc_id", "left_over.*")
 
 
 def drop_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
     """`documents` with repeated passages cut from `text`; characters that a cut would split go as well.
 
-    A column `n_chars`, if there is one, follows the text. No row is dropped.
+    A column `n_chars`, if there is one, follows the text. No row is dropped, and other columns stay as they are.
     """
 
     @F.pandas_udf("string")
     def whole_characters(kept: pd.Series) -> pd.Series:
         return kept.map(lambda data: data.decode("utf-8", "ignore"))
 
-    shortened = remove_repeated_passages(documents, length)
-    shortened = shortened.withColumn("text", F.when(F.col("text").isNotNull(), whole_characters("kept")))
+    name = free_name(documents, "left_over")
+    shortened = _with_left_over(documents, length, name)
+    shortened = shortened.withColumn("text", F.when(F.col("text").isNotNull(), whole_characters(F.col(name)["kept"])))
     if "n_chars" in documents.columns:
         shortened = shortened.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return shortened.select(documents.columns)
+    return shortened.select([F.col(f"`{c}`") for c in documents.columns])
