@@ -162,13 +162,20 @@ def _count_words(documents: DataFrame, folder: str, shards: int) -> None:
         ranks = np.empty(len(words), np.int64)
         ranks[np.argsort(-totals, kind="stable")] = np.arange(len(words))
         _save_keys(folder, f"words-{shard}", words)
-        _save(folder, f"totals-{shard}", np.stack([totals, ranks], axis=1).astype("<u4"))
+        _save(folder, f"totals-{shard}", _in_32_bits(np.stack([totals, ranks], axis=1)))
         _save(folder, f"statistics-0-{shard}", np.array([totals.sum(), len(words)]))
         return rows.iloc[:0]
 
     documents.select("text").mapInPandas(count, PACKED).groupBy("shard").applyInPandas(merge, PACKED).collect()
 
 
+def _in_32_bits(counts: np.ndarray) -> np.ndarray:
+    """Counts as the model stores them; raises when one doesn't fit instead of storing another number."""
+    if counts.size and counts.max() >= 1 << 32:
+        raise OverflowError("a count exceeds the model's 32 bits")
+    return counts.astype("<u4")
+
+
 def _statistics(folder: str, level: int, shards: int, width: int) -> np.ndarray:
     paths = [f"{folder}/statistics-{level}-{s}.npy" for s in range(shards)]
     return np.sum([np.zeros(width, np.int64), *[np.load(p) for p in paths if os.path.exists(p)]], axis=0)
@@ -203,7 +210,7 @@ def train_language_model(documents: DataFrame, folder: str, order: int = 3) -> d
             kept, n = keys[whole], counts[whole]
             _save_keys(folder, f"once-{level}-{shard}", kept[n == 1])
             _save_keys(folder, f"more-{level}-{shard}", kept[n > 1])
-            _save(folder, f"counts-{level}-{shard}", n[n > 1].astype("<u4"))
+            _save(folder, f"counts-{level}-{shard}", _in_32_bits(n[n > 1]))
             _save(folder, f"statistics-{level}-{shard}", np.array([*[(n == k).sum() for k in (1, 2, 3, 4)], len(n), n.sum()]))
             if level == 1:
                 return rows.iloc[:0]
@@ -211,7 +218,7 @@ def train_language_model(documents: DataFrame, folder: str, order: int = 3) -> d
             # A context that is known as an n-gram but not listed here was seen once; the start mark is no n-gram.
             listed = (sums[0] > 1) | (contexts == gram_keys(np.array([[BEGIN]])))
             _save_keys(folder, f"contexts-{level}-{shard}", contexts[listed])
-            _save(folder, f"followers-{level}-{shard}", np.stack(sums, axis=1)[listed].astype("<u4"))
+            _save(folder, f"followers-{level}-{shard}", _in_32_bits(np.stack(sums, axis=1)[listed]))
             return packed(words[1:], np.where(whole, 1, counts))
 
         return merge_level

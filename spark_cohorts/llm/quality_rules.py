@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_cohorts.llm.staging import stage
+from spark_cohorts.llm.staging import free_name, stage
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -30,7 +30,7 @@ MEASURES = {
 }
 # A fence lies this many times the spread between the median and the upper quartile above the median.
 SPREADS = 8.0
-# Groups with fewer documents take the fences of their language, small languages those of the whole table.
+# Documents from which a group's own fences count alone.
 MIN_GROUP = 200
 SKETCH_K = 2048
 
@@ -137,7 +137,11 @@ def _fences(sketches: DataFrame) -> DataFrame:
 
 
 def group_fences(shares: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
-    """Fences for every (language, source): its own, its language's or the table's, by group size."""
+    """Fences for every (language, source).
+
+    A group of `min_group` documents or more has its own. The fewer a group holds, the more its language's
+    fences count, and those of the whole table in turn for small languages, so growth never makes a jump.
+    """
     by_source = shares.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m, SKETCH_K).alias(m) for m in MEASURES]
     )
@@ -147,10 +151,15 @@ def group_fences(shares: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     overall = _fences(by_source.agg(*merged)).select(F.col("fence").alias("all_fence"))
     own = _fences(by_source)
     joined = own.alias("o").join(by_lang.alias("l"), F.col("o.lang").eqNullSafe(F.col("l.lang"))).crossJoin(F.broadcast(overall))
-    fence = (
-        F.when(F.col("n") >= min_group, F.col("fence")).when(F.col("lang_n") >= min_group, F.col("lang_fence")).otherwise(F.col("all_fence"))
-    )
-    return joined.select("o.lang", "o.source", fence.alias("fence"))
+
+    def blend(own: Column, n: str, wider: Column) -> Column:
+        share = F.least(F.col(n) / F.lit(min_group), F.lit(1.0))
+        return F.when(share == 1, own).otherwise(share * own + (1 - share) * wider)
+
+    fence = [
+        blend(F.col(f"fence.{m}"), "n", blend(F.col(f"lang_fence.{m}"), "lang_n", F.col(f"all_fence.{m}"))).alias(m) for m in MEASURES
+    ]
+    return joined.select("o.lang", "o.source", F.struct(*fence).alias("fence"))
 
 
 def judge_quality(documents: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
@@ -187,5 +196,6 @@ def keep_good_documents(documents: DataFrame) -> DataFrame:
     content = F.when(F.col("doc_id").isNull(), F.sha2(F.to_json(F.struct("text", "lang", "source")), 256))
     key = F.struct("doc_id", content.alias("content"))
     judged = judge_quality(documents.select(key.alias("doc_id"), "text", "lang", "source"))
-    kept = judged.where("kept").select(F.col("doc_id").alias("kept_key")).distinct()
-    return documents.join(kept, key == F.col("kept_key"), "left_semi")
+    name = free_name(documents, "kept_key")
+    kept = judged.where("kept").select(F.col("doc_id").alias(name)).distinct()
+    return documents.join(kept, key == F.col(name), "left_semi")

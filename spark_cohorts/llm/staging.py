@@ -21,6 +21,14 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with as many underscores as it takes to differ from all columns of `df`."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], key: str, rows_at_once: int) -> Iterator[pd.DataFrame]:
     """Re-cut batches that are sorted by `key` so that no key's rows are divided."""
     held: list[pd.DataFrame] = []

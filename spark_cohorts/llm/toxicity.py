@@ -95,11 +95,13 @@ def fit_nonnegative_pu(toxic: list[np.ndarray], unlabelled: list[np.ndarray], pr
     return ToxicityModel(keys, weights, float(bias))
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+def learn_toxicity(
+    documents: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC, max_unlabelled: int = MAX_UNLABELLED
+) -> ToxicityModel:
     """Learn from the documents that `labels` marks toxic and from documents as they come.
 
     `labels` has `doc_id` and `toxic` (0 or 1). Labels of 0 only serve to estimate the share of toxic
-    texts. Both samples are bounded by MAX_TOXIC and MAX_UNLABELLED, and the same rows give the same model.
+    texts. Training reads at most `max_toxic` and `max_unlabelled` of them, and the same rows give the same model.
     Of rows that repeat a `doc_id`, the one with the smallest text counts.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -118,7 +120,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         return [np.asarray(h, np.int64) for h in found.sort_values("doc_id", kind="stable")["hashes"]]
 
     toxic = documents.select("doc_id").join(known.where("toxic = 1"), "doc_id", "left_semi")
-    return fit_nonnegative_pu(sample(toxic, MAX_TOXIC), sample(documents, MAX_UNLABELLED), prior)
+    return fit_nonnegative_pu(sample(toxic, max_toxic), sample(documents, max_unlabelled), prior)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -137,6 +139,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def keep_nontoxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents that the model doesn't call toxic, with their own columns, whatever those are named."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    return score_toxicity(documents.select(whole, "text"), model).where("predicted = 0").select("document.*")
+
+
 def is_held_out(doc_id) -> "F.Column":
     """Whether a document's label stays out of training: crc32 of the id as text leaves 1 when divided by 3."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spark_cohorts.llm import toxicity
@@ -228,11 +229,10 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
 
 def test_toxicity_samples_each_id_once(spark, monkeypatch):
     samples = []
-    monkeypatch.setattr(toxicity, "MAX_UNLABELLED", 20)
     monkeypatch.setattr(toxicity, "fit_nonnegative_pu", lambda toxic, other, prior: samples.extend([toxic, other]))
     rows = [(i, f"text{i}") for i in range(30)] + [(i, f"text{i} again") for i in range(30) for _ in range(50)]
     labels = spark.createDataFrame([(i, int(i < 5)) for i in range(10)], "doc_id long, toxic int")
-    learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels, max_unlabelled=20)
     assert [len(s) for s in samples] == [5, 20]
 
 
@@ -255,3 +255,15 @@ def test_empty_tables_give_empty_results(spark, empty):
         judge_urls(spark.createDataFrame([], "page_id long, url string"), spark.createDataFrame([], "host string, path string, verdict string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_stages_keep_columns_that_share_their_names(documents):
+    """Extra columns named like a stage's own are passed on unchanged."""
+    names = ["kept_key", "score", "predicted", "kept", "n_bytes", "n_removed", "n_spans", "left_over", "bits", "component_id"]
+    wide = documents.select("*", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    model = toxicity.ToxicityModel(np.empty(0, np.int64), np.empty(0), -5.0)
+    stages = [keep_good_documents, lambda df: toxicity.keep_nontoxic(df, model), keep_one_per_group, drop_repeated_passages]
+    for stage in stages:
+        left = stage(wide)
+        assert left.columns == wide.columns
+        assert {tuple(row) for row in left.select(names).collect()} <= {tuple(range(len(names)))}
