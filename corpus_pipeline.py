@@ -15,7 +15,7 @@ from spark_cohorts.llm.quality_rules import keep_good_documents
 from spark_cohorts.llm.repeated_passages import drop_repeated_passages
 from spark_cohorts.llm.simhash import keep_one_per_group
 from spark_cohorts.llm.staging import stage
-from spark_cohorts.llm.toxicity import is_held_out, learn_toxicity, score_toxicity
+from spark_cohorts.llm.toxicity import is_held_out, keep_nontoxic, learn_toxicity
 
 END_ID = 2
 
@@ -28,7 +28,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learned from this stage's documents, doesn't call toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out("doc_id"))
-    return score_toxicity(docs, learn_toxicity(docs, labels)).where("predicted = 0").select(docs.columns)
+    return keep_nontoxic(docs, learn_toxicity(docs, labels))
 
 
 def one_per_near_duplicate_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
