@@ -29,6 +29,31 @@ BYTES_AT_ONCE, STRETCHES_AT_ONCE = 1 << 21, 5000
 MAX_GROUP = 20000
 
 
+def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest of each `width` neighbouring values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = choose(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def _occurrences(grams: np.ndarray, least: np.ndarray, width: int, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """How often least[start[i]] is found in grams[start[i]:stop[i]].
+
+    Only grams that are the least of some window can count. They are few, so they are sorted by value
+    and place and looked up there.
+    """
+    margin = np.zeros(width - 1, np.uint64)
+    places = np.flatnonzero(_sliding(np.maximum, np.r_[margin, least, margin], width) == grams)
+    values, rank = np.unique(grams[places], return_inverse=True)
+    size = len(grams) + 1
+    keys = np.sort(rank * size + places)
+    base = np.searchsorted(values, least[start]) * size
+    return np.searchsorted(keys, base + stop) - np.searchsorted(keys, base + start)
+
+
 def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Cut all windows of `length` bytes into stretches whose windows share their smallest gram hash.
 
@@ -45,11 +70,8 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         grams = grams[:-width] * BYTE_VALUES[1][width] + grams[width:]
         width *= 2
     grams = mix(grams)
-    least, covered, wanted = grams, 1, length - GRAM + 1
-    while covered < wanted:
-        step = min(covered, wanted - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
+    wanted = length - GRAM + 1
+    least = _sliding(np.minimum, grams, wanted)
     ends, firsts = np.cumsum(sizes), np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(texts)), sizes)[: len(least)]
     valid = np.arange(len(least)) + length <= ends[owner]
@@ -60,9 +82,8 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     start = np.repeat(run, pieces) + MAX_RUN * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
     count = np.minimum(MAX_RUN, np.repeat(stop, pieces) - start)
     content = substring_hashes(data, start, start + count + length - 1)
-    number, seen = owner[start], np.zeros(len(start), np.int64)
-    for i in range(wanted + MAX_RUN - 1):
-        seen += (grams[np.minimum(start + i, len(grams) - 1)] == least[start]) & (i < wanted + count - 1)
+    number = owner[start]
+    seen = _occurrences(grams, least, wanted, start, start + count + wanted - 1)
     return least[start], content, number, start - firsts[number], count, seen > 1
 
 
