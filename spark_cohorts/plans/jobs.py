@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spark_cohorts.functions.codes import DIABETES_CODES, DIABETES_PATTERN
 from spark_cohorts.functions.risk import DEFAULT_SEED
-from spark_cohorts.operators import cohorts, comorbidities, dimensions, facts, features, quality, readmissions, rollups
+from spark_cohorts.operators import cohorts, comorbidities, dimensions, facts, features, matching, quality, readmissions, records, rollups
+from spark_cohorts.operators import registry_reports
 from spark_cohorts.operators.joins import materialize
-from spark_cohorts.plans import clean_publish, daily_refresh, evaluation, risk_model, scoring
+from spark_cohorts.operators.visits import first_patient_records
+from spark_cohorts.plans import clean_publish, daily_refresh, evaluation, readmission_model, research_release, risk_model, scoring
 from spark_cohorts.plans.registry_view import publish_registry_view
 from spark_cohorts.plans.star_schema import build_star_schema as _build_star_schema
 from spark_cohorts.plans.star_schema import star_schema
@@ -129,9 +131,31 @@ def registry_lab_control(spark: SparkSession, source_dir: str, threshold: float
     return comorbidities.registry_lab_control(*_cohort_inputs(spark, source_dir, fmt), observations, threshold)
 
 
+def registry_cost_comparison(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Each registry patient's claim cost beside that of the most similar patient outside the registry."""
+    patients = first_patient_records(_raw(spark, source_dir, fmt, ["patients"])["patients"], ["gender", "birth_date"])
+    members = comorbidities.registry_patients(*_cohort_inputs(spark, source_dir, fmt))
+    return matching.registry_cost_comparison(patients, members, fact_encounters(spark, source_dir, fmt))
+
+
 # Staging, export and publishing
 
 
+def export_patient_records(spark: SparkSession, source_dir: str, export_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write each patient's whole record as one JSON document and read the documents back."""
+    export_dir = export_dir or f"{new_work_dir(spark, 'patient_records')}/json"
+    raw = _raw(spark, source_dir, fmt, ["patients", "encounters", "conditions", "observations"])
+    documents = records.patient_records(
+        first_patient_records(raw["patients"], ["first_name", "last_name", "gender", "birth_date"]),
+        facts.fact_encounters(raw["encounters"]),
+        facts.fact_conditions(raw["conditions"]),
+        facts.fact_observations(raw["observations"]),
+        dimensions.dim_clinical_codes(raw["conditions"], raw["observations"]),
+    )
+    documents.write.json(export_dir)
+    return spark.read.schema(documents.schema).json(export_dir)
+
+
 def build_star_schema(spark: SparkSession, source_dir: str, stage_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Stage the seven warehouse tables and report each table's row count as read back."""
     return _build_star_schema(spark, source_dir, stage_dir or new_work_dir(spark, "staged"), fmt)
@@ -353,6 +377,14 @@ def readmission_outcomes(spark: SparkSession, source_dir: str, as_of=None, fmt:
     return readmissions.readmission_outcomes(fact_encounters(spark, source_dir, fmt), run_date(spark, as_of))
 
 
+def predict_readmissions(spark: SparkSession, source_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
+    """Each inpatient discharge with its probability of readmission within 30 days."""
+    patients = first_patient_records(_raw(spark, source_dir, fmt, ["patients"])["patients"], ["birth_date"])
+    return readmission_model.predict_readmissions(
+        patients, fact_encounters(spark, source_dir, fmt), run_date(spark, as_of), new_work_dir(spark, "readmissions")
+    )
+
+
 # Publishing what passes the quality rules
 
 
@@ -387,6 +419,28 @@ def published_registry(
     return spark.newSession().table(view)
 
 
+def registry_dashboard(
+    spark: SparkSession, source_dir: str, as_of=None, seed: int = DEFAULT_SEED, fmt: str = "parquet"
+) -> DataFrame:
+    """Patients, mean age and mean risk of the published registry by state, gender and diagnosis, with totals."""
+    return registry_reports.registry_dashboard(published_registry(spark, source_dir, None, as_of, seed, fmt))
+
+
+def deidentify_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    release_dir: str | None = None,
+    secret: bytes | None = None,
+    as_of=None,
+    seed: int = DEFAULT_SEED,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Publish the clean warehouse and release it to researchers under pseudonyms."""
+    work, as_of = new_work_dir(spark, "release"), run_date(spark, as_of)
+    publish_clean_warehouse(spark, source_dir, f"{work}/published", as_of, seed, fmt)
+    return research_release.deidentify_warehouse(spark, f"{work}/published", release_dir or f"{work}/released", as_of, secret)
+
+
 # The daily run
 
 

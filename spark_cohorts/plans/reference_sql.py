@@ -604,6 +604,35 @@ SELECT patient_id, numeric_value AS hba1c, date_id FROM (
 """
 )
 
+# Extracts are single files here, so the row number is the input order.
+REGISTRY_COST_COMPARISON_SQL = (
+    _with(DIM_PATIENTS, DIM_CLINICAL_CODES, FACT_CONDITIONS, FACT_ENCOUNTERS, REGISTRY_PATIENTS)
+    + """, people AS (
+  SELECT nullif(Id, '') AS patient_id, arg_min(struct_pack(g := nullif(GENDER, ''), b := nullif(BIRTHDATE, '')), file_row) AS first
+  FROM (SELECT *, row_number() OVER () AS file_row FROM patients) WHERE nullif(Id, '') IS NOT NULL GROUP BY ALL
+),
+typed AS (
+  SELECT patient_id, first.g AS gender, TRY_CAST(first.b AS DATE) AS birth_date,
+         patient_id IN (SELECT patient_id FROM registry_patients) AS member
+  FROM people
+),
+costs AS (
+  SELECT patient_id, sum(total_cost) AS cost
+  FROM (SELECT DISTINCT encounter_id, patient_id, total_cost FROM fact_encounters WHERE encounter_id IS NOT NULL) GROUP BY patient_id
+),
+ranked AS (
+  SELECT r.patient_id, c.patient_id AS control_id, CAST(abs(r.birth_date - c.birth_date) AS INTEGER) AS days_apart,
+         row_number() OVER (PARTITION BY r.patient_id ORDER BY abs(r.birth_date - c.birth_date), c.birth_date, c.patient_id) AS place
+  FROM typed r LEFT JOIN typed c ON NOT c.member AND r.gender = c.gender AND r.birth_date IS NOT NULL AND c.birth_date IS NOT NULL
+  WHERE r.member
+)
+SELECT r.patient_id, control_id, days_apart, coalesce(a.cost, 0) AS patient_cost,
+       CASE WHEN control_id IS NOT NULL THEN coalesce(b.cost, 0) END AS control_cost
+FROM ranked r LEFT JOIN costs a ON r.patient_id = a.patient_id LEFT JOIN costs b ON r.control_id = b.patient_id
+WHERE place = 1
+"""
+)
+
 _USABLE_DATE = f"""CASE WHEN regexp_full_match(%s, {_LEADING_DATE}) THEN TRY_CAST(substr(%s, 1, 10) AS DATE) END"""
 
 
@@ -732,5 +761,6 @@ QUERIES: dict[str, str] = {
     "readmission_outcomes": READMISSION_OUTCOMES_SQL,
     "registry_comorbidities": REGISTRY_COMORBIDITIES_SQL,
     "registry_lab_control": REGISTRY_LAB_CONTROL_SQL,
+    "registry_cost_comparison": REGISTRY_COST_COMPARISON_SQL,
     "publish_clean_warehouse": PUBLISH_CLEAN_WAREHOUSE_SQL,
 }

@@ -7,11 +7,15 @@ after a publish moves readers to the next version in one step.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spark_cohorts.functions.codes import DIABETES_CODES, DIABETES_PATTERN
+from spark_cohorts.operators.cohorts import diabetes_registry
+from spark_cohorts.operators.registry_reports import registry_changes
 from spark_cohorts.schemas import REGISTRY_VIEW
-from spark_cohorts.sources.versions import current_version, table_paths
+from spark_cohorts.sources.versions import current_version, earlier_version, read_version, table_paths
+
+TABLES = ("dim_patients", "fact_conditions", "dim_clinical_codes")
 
 REGISTRY_SQL = """
 CREATE OR REPLACE VIEW {view} AS
@@ -42,8 +46,7 @@ def publish_registry_view(spark: SparkSession, publish_dir: str, as_of=None, vie
     Ages are as of `as_of`, or of the day on which the view is read.
     """
     version = current_version(spark, publish_dir)
-    tables = ("dim_patients", "fact_conditions", "dim_clinical_codes")
-    missing = [name for name in tables if name not in version.tables]
+    missing = [name for name in TABLES if name not in version.tables]
     if missing:
         raise ValueError(f"not published yet: {missing}")
     day = "current_date()" if as_of is None else f"DATE'{as_of}'"
@@ -53,7 +56,15 @@ def publish_registry_view(spark: SparkSession, publish_dir: str, as_of=None, vie
             pattern=DIABETES_PATTERN,
             codes=", ".join(f"'{code}'" for code in DIABETES_CODES),
             today=f"(year({day}) * 10000 + month({day}) * 100 + day({day}))",
-            **{name: _files(spark, table_paths(publish_dir, version, name)) for name in tables},
+            **{name: _files(spark, table_paths(publish_dir, version, name)) for name in TABLES},
         )
     )
     return view
+
+
+def changes_since(spark: SparkSession, publish_dir: str, number: int, as_of=None) -> DataFrame:
+    """What changed in the registry between the published version `number` and the current one, per patient."""
+    versions = earlier_version(spark, publish_dir, number), current_version(spark, publish_dir)
+    return registry_changes(
+        *[diabetes_registry(*[read_version(spark, publish_dir, version, name) for name in TABLES], as_of) for version in versions]
+    )

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import sys
-
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -30,14 +30,17 @@ from pyspark.sql import functions as F
 
 from spark_cohorts.operators.features import FEATURES
 
-SCALED = tuple(f"{name}_z" for name in FEATURES)
 PROBABILITY = "probability"
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 500
 
 
 class TrainingError(ValueError):
-    """The examples define no model: one label class only, no known age, or no minimum within the iterations allowed."""
+    """No model was found, for example because the fit didn't reach its minimum within the iterations allowed."""
+
+
+class UndefinedModelError(TrainingError):
+    """The examples define no model: they hold one label class only, or no known age."""
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class RiskModel:
     intercept: float
 
     def terms(self, spark: SparkSession) -> DataFrame:
-        rows = [(name, self.coefficients[name], self.means[name], self.stds[name]) for name in FEATURES]
+        rows = [(name, weight, self.means[name], self.stds[name]) for name, weight in self.coefficients.items()]
         rows.append(("intercept", self.intercept, None, None))
         return spark.createDataFrame(rows, "term string, coefficient double, mean double, std double")
 
@@ -62,33 +65,36 @@ def scaling_stage(means: dict[str, float], stds: dict[str, float]) -> SQLTransfo
     """Standardise each feature as (x - mean) / std with fixed training statistics."""
     scaled = ", ".join(
         f"(CAST({name} AS DOUBLE) - {_double_literal(means[name])}) / {_double_literal(stds[name])} AS {name}_z"
-        for name in FEATURES
+        for name in means
     )
     return SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")
 
 
-def train_risk_model(examples: DataFrame, label: str = "label", max_iterations: int = MAX_ITERATIONS) -> RiskModel:
-    """Fit the standardised three-feature logistic regression on all example rows.
+def train_risk_model(
+    examples: DataFrame, label: str = "label", max_iterations: int = MAX_ITERATIONS, features: Sequence[str] = FEATURES
+) -> RiskModel:
+    """Fit the standardised logistic regression on all example rows.
 
-    `examples` holds the three features and a 0/1 label column. Raises TrainingError when the
-    labels hold one class only, no example has an age, or the fit hasn't converged after `max_iterations`.
+    `examples` holds the features, `age` among them, and a 0/1 label column. Raises UndefinedModelError
+    when the labels hold one class only or no example has an age, and TrainingError when the fit hasn't
+    converged after `max_iterations`.
     """
-    data = examples.select(*FEATURES, F.col(label).cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = examples.select(*features, F.col(label).cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         aggs = [F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("age").alias("aged")]
-        for name in FEATURES:
+        for name in features:
             aggs += [F.avg(name).alias(f"{name}__mean"), F.stddev_pop(name).alias(f"{name}__std")]
         summary = data.agg(*aggs).first()
         if summary["n"] == 0 or summary["aged"] == 0:
-            raise TrainingError("no example has a known age")
+            raise UndefinedModelError("no example has a known age")
         if summary["lo"] == summary["hi"]:
-            raise TrainingError(f"labels hold a single class ({summary['lo']})")
-        means = {name: float(summary[f"{name}__mean"]) for name in FEATURES}
-        stds = {name: float(summary[f"{name}__std"]) or 1.0 for name in FEATURES}
+            raise UndefinedModelError(f"labels hold a single class ({summary['lo']})")
+        means = {name: float(summary[f"{name}__mean"]) for name in features}
+        stds = {name: float(summary[f"{name}__std"]) or 1.0 for name in features}
         pipeline = Pipeline(
             stages=[
                 scaling_stage(means, stds),
-                VectorAssembler(inputCols=list(SCALED), outputCol="features"),
+                VectorAssembler(inputCols=[f"{name}_z" for name in features], outputCol="features"),
                 LogisticRegression(
                     featuresCol="features",
                     labelCol="label",
@@ -108,7 +114,7 @@ def train_risk_model(examples: DataFrame, label: str = "label", max_iterations:
     if lr.summary.totalIterations >= max_iterations:
         raise TrainingError(f"the fit hasn't converged after {max_iterations} iterations")
     weights = lr.coefficients.toArray().tolist()
-    return RiskModel(fitted, means, stds, dict(zip(FEATURES, weights, strict=True)), float(lr.intercept))
+    return RiskModel(fitted, means, stds, dict(zip(features, weights, strict=True)), float(lr.intercept))
 
 
 def save_risk_model(model: RiskModel, path: str) -> None:

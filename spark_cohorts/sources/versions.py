@@ -47,6 +47,15 @@ def current_version(spark: SparkSession, publish_dir: str) -> Version:
     return Version(row["version"], row["tables"], row["batches"]) if row else Version()
 
 
+def earlier_version(spark: SparkSession, publish_dir: str, number: int) -> Version:
+    """The version with the given number; raises LookupError when there is none."""
+    versions = spark.read.schema(VERSION_SCHEMA).json(_log(publish_dir)) if path_exists(spark, _log(publish_dir)) else None
+    row = versions.where(versions["version"] == number).first() if versions else None
+    if row is None:
+        raise LookupError(f"version {number} has not been published")
+    return Version(row["version"], row["tables"], row["batches"])
+
+
 def new_run() -> str:
     """The folder, below the publish folder, for one run's tables."""
     return f"data/{uuid.uuid4().hex}"
