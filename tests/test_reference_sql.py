@@ -37,6 +37,7 @@ def test_matches_reference_sql_on_smallest_scale(spark, sf0001, name):
         "check_types",
         "quality_gate",
         "monthly_encounter_costs",
+        "registry_cost_comparison",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
