@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_cohorts.llm.hashing import BYTE_VALUES, mix, substring_hashes
-from spark_cohorts.llm.staging import free_name, stage, whole_groups
+from spark_cohorts.llm.staging import free_name, stage_large, whole_groups
 
 GRAM = 32
 # Windows handled as one stretch of text; longer runs with one smallest hash are cut.
@@ -253,7 +253,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     found = texts.mapInPandas(cut, columns).withColumn("least", key).repartition("least")
     found = found.sortWithinPartitions("least", "content", "doc_id", "start").mapInPandas(settle, columns + ", open boolean")
     found = found.select(F.when(F.col("open"), F.col("least")).alias("least"), "doc_id", "start", "windows", "open")
-    found = stage(found, "repeated_stretches")
+    found = stage_large(found, "repeated_stretches")
     alike = found.where("not open").select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
 
     sizes = found.where("open").groupBy("least").agg(F.count("*").alias("n")).where(f"n > {MAX_GROUP}")
@@ -287,7 +287,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     compared = texts.join(wanted, "doc_id").mapInPandas(
         take, f"part long, doc_id {id_type}, start long, windows long, divided boolean, content binary"
     )
-    compared = stage(
+    compared = stage_large(
         compared.repartition("part").sortWithinPartitions("part").mapInPandas(compare, f"doc_id {id_type}, start long, stop long, digest binary"),
         "repeated_windows",
     )

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from spark_cohorts.session import new_work_dir
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write `df` once under the shared folder and return the written table.
 
@@ -21,6 +24,18 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_large(df: DataFrame, job: str) -> DataFrame:
+    """As `stage`, for results of large shuffles: packs the table tighter and deletes the shuffle files once it is written."""
+    conf, path = df.sparkSession.conf, new_work_dir(df.sparkSession, job)
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, with as many underscores as it takes to differ from all columns of `df`."""
     taken = {c.lower() for c in df.columns}
