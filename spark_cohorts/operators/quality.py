@@ -13,14 +13,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from spark_cohorts.functions.dates import as_date, iso_date, leading_iso_date
 from spark_cohorts.functions.numbers import parse_number, to_money
 from spark_cohorts.functions.text import blank_to_null, present
 from spark_cohorts.operators.dimensions import dim_patients_columns
 from spark_cohorts.operators.facts import fact_encounters_columns
+from spark_cohorts.operators.joins import bounded_broadcast
 from spark_cohorts.schemas import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, text_columns, text_limit
 
+# Blocks of 64 integer keys that hold a repeat; each row takes under 100 bytes.
+MAX_BROADCAST_BLOCKS = 500_000
+
+
 class QualityGateError(RuntimeError):
     """Raised after the report when any rule found violations; nothing may be published."""
 
@@ -64,21 +70,41 @@ def check_negative_costs(encounters: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_integers(keys: DataFrame) -> DataFrame:
+    """The rows of `keys` (table_name, key) whose 64-key block holds a null or repeated key.
+
+    Each block is one bitmap in a long, combined map-side. It has a repeat when it counts more
+    rows than bits, so consecutive keys cost one shuffled row for every 64 of them.
+    """
+    block = F.shiftright("key", 6)
+    bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+    blocks = keys.groupBy("table_name", block.alias("block")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_count(F.bit_or(bit)).alias("distinct_keys")
+    )
+    crowded = blocks.filter(F.col("rows") > F.coalesce("distinct_keys", F.lit(0))).select("table_name", "block")
+    crowded = bounded_broadcast(crowded, MAX_BROADCAST_BLOCKS).alias("crowded")
+    same_table = F.col("keys.table_name") == F.col("crowded.table_name")
+    return keys.alias("keys").join(crowded, same_table & block.eqNullSafe(F.col("crowded.block")), "left_semi")
+
+
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Key values that are null or carried by more than one row, per table.
 
-    All seven key columns go through one aggregate on (table, key as text), combined
-    map-side, so the check is one shuffle however many tables it covers.
+    Integer keys are first checked as bitmaps, and only those near a repeat are counted one by
+    one. All others go through one aggregate on (table, key), combined map-side.
     """
-    keys = _union(
-        [
-            tables[table].select(
-                F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).cast("string").alias("key_value")
-            )
-            for table in LOAD_ORDER
-        ]
-    )
-    counted = keys.groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
+    integers, texts = [], []
+    for table in LOAD_ORDER:
+        key = F.col(PRIMARY_KEYS[table])
+        name = F.lit(table).alias("table_name")
+        if isinstance(tables[table].schema[PRIMARY_KEYS[table]].dataType, IntegralType):
+            integers.append(tables[table].select(name, key.cast("long").alias("key")))
+        else:
+            texts.append(tables[table].select(name, key.cast("string").alias("key_value")))
+    if integers:
+        suspects = _repeated_integers(_union(integers))
+        texts.append(suspects.select("table_name", F.col("key").cast("string").alias("key_value")))
+    counted = _union(texts).groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
     return counted.filter(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
