@@ -21,8 +21,6 @@ from spark_cohorts.llm.hashing import BYTE_VALUES, mix, substring_hashes
 from spark_cohorts.llm.staging import free_name, stage_large, whole_groups
 
 GRAM = 32
-# Windows handled as one stretch of text; longer runs with one smallest hash are cut.
-MAX_RUN = 64
 # Bytes of text worked on at a time, and stretches compared at a time; both only bound memory.
 BYTES_AT_ONCE, STRETCHES_AT_ONCE = 1 << 21, 5000
 # A group with more stretches is compared in parts, and what stays in each part once more by digest.
@@ -78,9 +76,11 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     change = np.r_[True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]) | ~valid[:-1]]
     run = np.flatnonzero(change & valid)
     stop = np.minimum(np.r_[np.flatnonzero(change), len(least)][np.searchsorted(np.flatnonzero(change), run) + 1], ends[owner[run]] - length + 1)
-    pieces = -(-(stop - run) // MAX_RUN)
-    start = np.repeat(run, pieces) + MAX_RUN * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    count = np.minimum(MAX_RUN, np.repeat(stop, pieces) - start)
+    # At most `wanted` windows hold one gram. Longer runs repeat it, and are cut to bound the text of a stretch;
+    # shorter ones stay whole, as their parts would be compared with each other.
+    pieces = -(-(stop - run) // wanted)
+    start = np.repeat(run, pieces) + wanted * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    count = np.minimum(wanted, np.repeat(stop, pieces) - start)
     content = substring_hashes(data, start, start + count + length - 1)
     number = owner[start]
     seen = _occurrences(grams, least, wanted, start, start + count + wanted - 1)
