@@ -16,7 +16,7 @@ from spark_cohorts.llm.embedding_links import link_embeddings
 from spark_cohorts.llm.language_model import model_folder, score_documents, train_language_model
 from spark_cohorts.llm.packing import pack_documents
 from spark_cohorts.llm.quality_rules import judge_quality, keep_good_documents
-from spark_cohorts.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages
+from spark_cohorts.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages, stretches
 from spark_cohorts.llm.sharding import assign_shards
 from spark_cohorts.llm.simhash import group_near_duplicates, keep_one_per_group
 from spark_cohorts.llm.toxicity import fit_nonnegative_pu, learn_toxicity, score_toxicity, word_hashes
@@ -267,3 +267,11 @@ def test_stages_keep_columns_that_share_their_names(documents):
         left = stage(wide)
         assert left.columns == wide.columns
         assert {tuple(row) for row in left.select(names).collect()} <= {tuple(range(len(names)))}
+
+
+def test_text_without_repeats_leaves_no_stretches_to_compare():
+    text = np.random.default_rng(3).integers(97, 123, 200_000, dtype=np.uint8).tobytes()
+    least, _, _, start, windows, repeats, *_ = stretches([text], 100)
+    assert len(np.unique(least)) == len(least) and not repeats.any()
+    assert start[0] == 0 and (start[1:] == start[:-1] + windows[:-1]).all()
+    assert start[-1] + windows[-1] == len(text) - 99
