@@ -27,6 +27,8 @@ CELL_SIZE, MAX_PIVOTS = 8192, 1024
 LEAF_SIZE, TRIAL = 128, 512
 # Rows of a matrix product, and close cases decided in double precision at a time; both only bound memory.
 BLOCK, CLOSE_AT_ONCE = 1024, 1 << 14
+# Rows that a task sends on at a time. A vector is sent once for every cell in reach, which may be all of them.
+SENT_AT_ONCE = 1 << 14
 # Distances are compared with this much room for rounding; links themselves are decided exactly.
 ROUNDING = 1e-7
 
@@ -120,20 +122,20 @@ def near_pairs(vectors: np.ndarray, rough: np.ndarray, a: CoverTree, b: CoverTre
 
     `rough` holds the vectors in single precision, and `limit` is the distance that the cosine stands for.
     """
-    waiting = [(a, b)]
-    while waiting:
-        a, b = waiting.pop()
-        yield from _lone_pairs(vectors, rough, a.lone, b.lone, cosine)
-        for one, other in [(a, b)] if a is b else [(a, b), (b, a)]:
-            if len(one.lone) and other.children:
-                near = _near(rough, one.lone, other.centres, limit + other.radii)
-                for i in np.flatnonzero(near.any(axis=0)):
-                    waiting.append((CoverTree(vectors, rough, one.lone[near[:, i]], limit, limit), other.children[i]))
-        if a.children and b.children:
-            for at in range(0, len(a.centres), BLOCK):
-                near = _distances(vectors[a.centres[at : at + BLOCK]], vectors[b.centres])
-                i, j = np.nonzero(near <= limit + a.radii[at : at + BLOCK, None] + b.radii)
-                waiting += [(a.children[x], b.children[y]) for x, y in zip((i + at).tolist(), j.tolist()) if a is not b or x <= y]
+    yield from _lone_pairs(vectors, rough, a.lone, b.lone, cosine)
+    for one, other in [(a, b)] if a is b else [(a, b), (b, a)]:
+        if len(one.lone) and other.children:
+            near = _near(rough, one.lone, other.centres, limit + other.radii)
+            for i in np.flatnonzero(near.any(axis=0)):
+                lone = CoverTree(vectors, rough, one.lone[near[:, i]], limit, limit)
+                yield from near_pairs(vectors, rough, lone, other.children[i], cosine, limit)
+    if a.children and b.children:
+        for at in range(0, len(a.centres), BLOCK):
+            near = _distances(vectors[a.centres[at : at + BLOCK]], vectors[b.centres])
+            i, j = np.nonzero(near <= limit + a.radii[at : at + BLOCK, None] + b.radii)
+            for x, y in zip(i + at, j):
+                if a is not b or x <= y:
+                    yield from near_pairs(vectors, rough, a.children[x], b.children[y], cosine, limit)
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -199,6 +201,24 @@ def link_embeddings(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
 
 
+def _send(batch: pd.DataFrame, pivots: np.ndarray, reach: np.ndarray, parts: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Number the divided cells through, and pair each vector's own with all in reach, some vectors at a time."""
+    starts, rows_at_once = np.cumsum(parts) - parts, max(1, SENT_AT_ONCE // int(parts.sum()))
+    for at in range(0, len(batch), rows_at_once):
+        some = batch.iloc[at : at + rows_at_once]
+        # A cell pair needs the vectors of one side that reach the other, from both sides.
+        row, other = np.nonzero(_distances(_unpack(some["unit"]), pivots) <= reach)
+        # Parts go by hash, as ids with a common step would fill some and leave others empty.
+        cell, mixed = some["cell"].to_numpy(), pd.util.hash_array(some["vec_id"].to_numpy())
+        own = starts[cell] + (mixed % parts[cell].astype(np.uint64)).astype(np.int64)
+        times = parts[other]
+        row, first = np.repeat(row, times), np.repeat(starts[other], times)
+        other = first + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+        low, high = np.minimum(own[row], other), np.maximum(own[row], other)
+        sent = some.iloc[row][["vec_id", "unit", "copies"]]
+        yield sent.assign(low=low, high=high, side=(own[row] != low).astype("int32"))
+
+
 def _link_cells(vectors: DataFrame, pivots: np.ndarray, cosine: float, limit: float) -> DataFrame:
     """Send each vector to every pair of cells in which it may have a link, and compare the pairs."""
 
@@ -212,22 +232,10 @@ def _link_cells(vectors: DataFrame, pivots: np.ndarray, cosine: float, limit: fl
     cells = celled.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).toPandas()  # one row per pivot at most
     radii, parts = np.full(len(pivots), -10.0), np.ones(len(pivots), np.int64)
     radii[cells["cell"]], parts[cells["cell"]] = cells["radius"], -(-cells["n"] // CELL_SIZE)
-    starts = np.cumsum(parts) - parts
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Number the divided cells through, and pair each vector's own with all in reach."""
         for batch in batches:
-            in_reach = _distances(_unpack(batch["unit"]), pivots) <= radii + limit
-            # A cell pair needs the vectors of one side that reach the other, from both sides.
-            cell = batch["cell"].to_numpy()
-            own = starts[cell] + batch["vec_id"].to_numpy() % parts[cell]
-            at, other = np.nonzero(in_reach)
-            times = parts[other]
-            at, first = np.repeat(at, times), np.repeat(starts[other], times)
-            other = first + np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
-            low, high = np.minimum(own[at], other), np.maximum(own[at], other)
-            sent = batch.iloc[at][["vec_id", "unit", "copies"]]
-            yield sent.assign(low=low, high=high, side=(own[at] != low).astype("int32"))
+            yield from _send(batch, pivots, radii + limit, parts)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["low"].iloc[0] != rows["high"].iloc[0] and rows["side"].nunique() < 2:
