@@ -114,20 +114,24 @@ def read_staged(
 def multiset_equal(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row, `equal`: whether two frames hold the same rows as multisets, nulls equal.
 
-    One shuffle: rows are tagged +1 and -1, grouped on every column, and any group whose tags
-    do not cancel is a difference.
+    Every row becomes two independent 64-bit hashes of all its values. Each is summed over the left
+    rows less the right ones, so equal frames give 0 whatever their order, and only sums are
+    shuffled. Frames that differ are taken for equal with a chance of about 1 in 2**128.
     """
     cols = left.columns
     tagged = left.select(*cols, F.lit(1).alias("_side")).unionByName(right.select(*cols, F.lit(-1).alias("_side")))
-    diffs = tagged.groupBy(*cols).agg(F.sum("_side").alias("_balance")).filter(F.col("_balance") != 0)
-    return diffs.agg((F.count(F.lit(1)) == 0).alias("equal"))
+    # Hashing skips nulls, so where they stand is hashed along.
+    values = [part for c in cols for part in (F.col(c).isNull(), F.col(c))]
+    hashes = [F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)") for seed in (1, 2)]
+    sums = [F.coalesce(F.sum(F.col("_side") * part), F.lit(0)) for part in (F.lit(1), *hashes)]
+    return tagged.agg(*[(total == 0).alias(f"_{i}") for i, total in enumerate(sums)]).select((F.col("_0") & F.col("_1") & F.col("_2")).alias("equal"))
 
 
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str) -> DataFrame:
     """Write each table as one headered CSV folder (concurrently), read it back typed, compare.
 
     Returns one row per table: table_name, row_count (rows read back) and round_trip_equal.
-    The rows themselves are compared, at the cost of shuffling both copies.
+    All values of all rows are compared, see `multiset_equal`.
     """
     inputs = [path for df in tables.values() for path in df.inputFiles()]
     assert_not_inside(export_dir, inputs)

@@ -30,3 +30,18 @@ def test_csv_export_round_trips_quotes_blanks_zeros_and_nulls(spark, tmp_path):
     tables = {"dim_patients": _patients(spark, rows)}
     report = export_csv(spark, tables, str(tmp_path / "csv")).collect()
     assert [(r.table_name, r.row_count, r.round_trip_equal) for r in report] == [("dim_patients", 2, True)]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_frames_are_compared_row_by_row_without_shuffling_rows(spark):
+    schema = "a string, b string, c double"
+    rows = [("x", None, 0.0), (None, "x", 1.5), ("x", None, 0.0), ("é", "", None)]
+    left = spark.createDataFrame(rows, schema)
+    compared = multiset_equal(left, spark.createDataFrame(rows[::-1], schema))
+    assert compared.first()["equal"] and "hashpartitioning" not in _plan(compared)
+    others = [rows[:3], [*rows[:2], rows[1], rows[3]], [(b, a, c) for a, b, c in rows], [*rows, rows[0]], []]
+    assert not any(multiset_equal(left, spark.createDataFrame(other, schema)).first()["equal"] for other in others)
+    assert multiset_equal(left.limit(0), left.limit(0)).first()["equal"]
