@@ -95,19 +95,24 @@ def registry_onset_by_year(registry: DataFrame) -> DataFrame:
 def lab_value_summary(fact_observations: DataFrame) -> DataFrame:
     """Per observation code and unit: count, mean, deviation, range and approximate median.
 
-    One pass over the numeric measurements; every statistic combines map-side, so the code
-    holding the largest share of rows costs no more than any other.
+    Every statistic combines map-side, so the code holding the largest share of rows costs no more
+    than any other. Patients are counted in an aggregate of their own: beside the others, Spark
+    would keep one percentile sketch for every patient, code and unit.
     """
     numeric = fact_observations.filter(F.col("numeric_value").isNotNull())
-    return numeric.groupBy("observation_code", "units").agg(
+    patients = numeric.groupBy("observation_code", "units").agg(F.countDistinct("patient_id").alias("patients"))
+    summary = numeric.groupBy("observation_code", "units").agg(
         F.count(F.lit(1)).alias("values"),
-        F.countDistinct("patient_id").alias("patients"),
         F.avg("numeric_value").alias("mean"),
         F.stddev_pop("numeric_value").alias("std"),
         F.min("numeric_value").alias("min"),
         F.max("numeric_value").alias("max"),
         F.percentile_approx("numeric_value", 0.5, QUANTILE_ACCURACY).alias("approx_median"),
     )
+    same = [F.col(f"s.{key}").eqNullSafe(F.col(f"p.{key}")) for key in ("observation_code", "units")]
+    return summary.alias("s").join(patients.alias("p"), same).select(
+        "s.observation_code", "s.units", "values", "patients", "mean", "std", "min", "max", "approx_median"
+    )
 
 
 def latest_numeric_values(fact_observations: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import pandas as pd
 import pytest
 
+from spark_cohorts.operators import rollups
 from spark_cohorts.plans import jobs
 
 AS_OF = dt.date(2024, 6, 30)
@@ -101,3 +102,14 @@ def test_length_of_stay_matches_pandas(spark, data_root, folder_name):
         if values:
             assert r.mean_days == pytest.approx(sum(values) / len(values)) and r.max_days == max(values)
             assert _rank_ok(values, r.approx_median_days, 0.5) and _rank_ok(values, r.approx_p90_days, 0.9)
+
+
+def test_lab_summary_keeps_no_sketch_per_patient(spark):
+    rows = [("a", "1", "mg", 1.0), ("a", "1", "mg", 3.0), ("b", "1", "mg", 5.0), (None, "1", None, 7.0), ("b", "1", None, 9.0), ("b", "2", "mg", None)]
+    measured = spark.createDataFrame(rows, "patient_id string, observation_code string, units string, numeric_value double")
+    summary = rollups.lab_value_summary(measured)
+    found = {r["units"]: (r["values"], r["patients"], r["mean"], r["approx_median"]) for r in summary.collect()}
+    assert found == {"mg": (3, 2, 3.0, 3.0), None: (2, 1, 8.0, 7.0)}
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "percentile_approx" in line]
+    assert sketches and not any("patient_id" in line.partition("functions=")[0] for line in sketches)
