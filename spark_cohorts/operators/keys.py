@@ -28,10 +28,13 @@ def _segment_bound(df: DataFrame) -> int:
     return len(df.inputFiles()) + df.rdd.getNumPartitions()
 
 
-def with_surrogate_key(df: DataFrame, name: str, max_broadcast_segments: int = MAX_BROADCAST_SEGMENTS) -> DataFrame:
+def with_surrogate_key(
+    df: DataFrame, name: str, max_broadcast_segments: int = MAX_BROADCAST_SEGMENTS, few_segments: bool = False
+) -> DataFrame:
     """Add `name`: 1 to n in input order over every row, repeated rows included.
 
-    `df` is a frame read from extract files (see `sources.extracts.with_input_order`).
+    `df` is a frame read from extract files (see `sources.extracts.with_input_order`). Pass
+    `few_segments` when it carries the order columns and is known to come from few files.
     """
     stored = ORDER_FILE in df.columns
     df = with_input_order(df)
@@ -44,7 +47,7 @@ def with_surrogate_key(df: DataFrame, name: str, max_broadcast_segments: int = M
         F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias("_seg_offset"),
     )
     # Stored order columns name the files of an earlier read, which today's file listing doesn't bound.
-    if not stored and _segment_bound(df) <= max_broadcast_segments:
+    if few_segments or (not stored and _segment_bound(df) <= max_broadcast_segments):
         offsets = F.broadcast(offsets)
     keyed = df.join(offsets, seg, "inner")
     key = (F.col("_seg_offset") + (F.col(ORDER_ROW) - F.col("_seg_first")) + F.lit(1)).cast("long")

@@ -61,7 +61,8 @@ def observation_batch_writer(sink_dir: str):
     """The foreachBatch function writing one micro-batch of observations idempotently."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = with_surrogate_key(batch, "_row_in_batch")
+        # The stream lists a batch's files on the driver anyway, so their offsets can be broadcast.
+        keyed = with_surrogate_key(batch, "_row_in_batch", few_segments=True)
         out = keyed.select(
             (F.lit(batch_id).cast("long") * F.lit(BATCH_KEY_STRIDE) + F.col("_row_in_batch")).alias("observation_id"),
             *fact_observations_columns(),
