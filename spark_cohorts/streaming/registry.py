@@ -44,6 +44,11 @@ def _cohort_patients(dim_patients: DataFrame, as_of, partitions: int) -> DataFra
     return rows.repartition(partitions, "patient_id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _cohort_rows(triples: DataFrame, patients: DataFrame) -> DataFrame:
+    """The cohort rows of one batch, joined where the patients are: broadcasting would gather every batch on the driver."""
+    return triples.hint("merge").join(patients, "patient_id", "inner").select(*COHORT_COLUMNS).distinct()
+
+
 def start_cohort_stream(
     spark: SparkSession,
     conditions_source: str,
@@ -79,8 +84,7 @@ def start_cohort_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(patients, "patient_id", "inner").select(*COHORT_COLUMNS).distinct()
-        rows.write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/batch_id={batch_id}")
+        _cohort_rows(batch, patients).write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/batch_id={batch_id}")
 
     writer = triples.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:
