@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from spark_cohorts.functions.dates import as_date
 from spark_cohorts.operators import dimensions, facts, quality
 from spark_cohorts.operators.features import with_features
-from spark_cohorts.operators.joins import MAX_BROADCAST_CODES
+from spark_cohorts.operators.joins import MAX_BROADCAST_CODES, bounded_broadcast
 from spark_cohorts.operators.keys import with_surrogate_key
 from spark_cohorts.plans.risk_model import positive_probability
 from spark_cohorts.schemas import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, WAREHOUSE_SCHEMAS
@@ -36,6 +36,8 @@ REASONS = ("invalid", "duplicate", "orphan")
 PUBLISHED = "published"
 # The row's place in its extract, kept with published rows and those set aside; absent from built tables.
 INPUT_ROW = "input_row"
+# Row numbers take about 30 bytes each when broadcast.
+MAX_BROADCAST_ROWS = 4_000_000
 REPORT_SCHEMA = (
     "table_name string, staged_rows long, invalid_rows long, duplicate_rows long, orphan_rows long, published_rows long"
 )
@@ -69,11 +71,12 @@ def _is_invalid(table: str, as_of) -> Column:
 def _mark_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Add `repeated`: whether an earlier valid row has the key.
 
-    The first row of each key is found by an aggregate and joined by its number, so a key that a
-    large part of the rows carries is spread over all tasks.
+    Only keys with several valid rows are joined back, each with the number of its first one. They
+    are broadcast when they are few, so the rows aren't shuffled.
     """
-    firsts = rows.where(~F.col("invalid")).groupBy(key).agg(F.min(INPUT_ROW).alias(INPUT_ROW)).select(INPUT_ROW, F.lit(False).alias("repeated"))
-    return rows.join(firsts, INPUT_ROW, "left").withColumn("repeated", F.coalesce("repeated", F.lit(True)))
+    keys = rows.where(~F.col("invalid")).groupBy(key).agg(F.min(INPUT_ROW).alias("first_row"), F.count(F.lit(1)).alias("valid_rows"))
+    shared = bounded_broadcast(keys.where("valid_rows > 1").select(key, "first_row"), MAX_BROADCAST_CODES)
+    return rows.join(shared, key, "left").withColumn("repeated", F.coalesce(F.col(INPUT_ROW) > F.col("first_row"), F.lit(False)))
 
 
 def _mark_orphans(rows: DataFrame, table: str, parents: Mapping[str, DataFrame], work: str) -> DataFrame:
@@ -102,6 +105,12 @@ def _outcome() -> Column:
     return F.when(F.col("invalid"), "invalid").when(F.col("repeated"), "duplicate").when(F.col("orphan"), "orphan").otherwise(PUBLISHED)
 
 
+def _without_set_aside(staged: DataFrame, judged: str) -> DataFrame:
+    """The published rows as staged, with their source columns; rows set aside are few, so they are broadcast."""
+    set_aside = staged.sparkSession.read.parquet(judged).where(F.col("outcome") != PUBLISHED).select(INPUT_ROW)
+    return staged.join(bounded_broadcast(set_aside, MAX_BROADCAST_ROWS), INPUT_ROW, "left_anti")
+
+
 def publish_clean_warehouse(
     spark: SparkSession, raw: Mapping[str, DataFrame], pipeline: PipelineModel, as_of, publish_dir: str, work: str
 ) -> DataFrame:
@@ -135,7 +144,7 @@ def publish_clean_warehouse(
         counts = {r["outcome"]: r["count"] for r in spark.read.parquet(f"{root}/{name}").groupBy("outcome").count().collect()}
         report.append((name, sum(counts.values()), *[counts.get(outcome, 0) for outcome in (*REASONS, PUBLISHED)]))
 
-    sources = {name: staged[name].join(published[name].select(INPUT_ROW), INPUT_ROW, "left_semi") for name in quality.SOURCE_RULES}
+    sources = {name: _without_set_aside(staged[name], f"{root}/{name}") for name in quality.SOURCE_RULES}
     quality.enforce_gate(quality.report_rules(published, sources, as_of))
     switch_version(spark, publish_dir, before, paths)
     return spark.createDataFrame(report, REPORT_SCHEMA)
