@@ -142,7 +142,7 @@ def registry_cost_comparison(spark: SparkSession, source_dir: str, fmt: str = "p
 
 
 def export_patient_records(spark: SparkSession, source_dir: str, export_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write each patient's whole record as one JSON document and read the documents back."""
+    """Write each patient's whole record as one JSON document, in gzip files, and read the documents back."""
     export_dir = export_dir or f"{new_work_dir(spark, 'patient_records')}/json"
     raw = _raw(spark, source_dir, fmt, ["patients", "encounters", "conditions", "observations"])
     documents = records.patient_records(
@@ -152,7 +152,7 @@ def export_patient_records(spark: SparkSession, source_dir: str, export_dir: str
         facts.fact_observations(raw["observations"]),
         dimensions.dim_clinical_codes(raw["conditions"], raw["observations"]),
     )
-    documents.write.json(export_dir)
+    documents.write.json(export_dir, compression="gzip")
     return spark.read.schema(documents.schema).json(export_dir)
 
 

@@ -175,3 +175,9 @@ def test_patient_records_hold_every_fact_in_order(spark, odd_dir):
     for name, by_patient in lists.items():
         for patient, entries in by_patient.items():
             assert [tuple(entry) for entry in got[patient][name]] == sorted(entries, key=order[name])
+
+
+def test_patient_records_are_compressed(spark, odd_dir, tmp_path):
+    jobs.export_patient_records(spark, odd_dir, f"{tmp_path}/records")
+    files = list((tmp_path / "records").glob("part-*"))
+    assert files and all(file.name.endswith(".json.gz") for file in files)
