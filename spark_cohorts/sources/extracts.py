@@ -164,7 +164,7 @@ def ingest_csv_extracts(
     for name, df in read_extracts(spark, source_dir, "csv", csv_options=strict).items():
         columns = df.columns
         try:
-            with_input_order(df).write.parquet(extract_path(stage_dir, name))
+            with_input_order(df).write.parquet(extract_path(stage_dir, name), compression="zstd")
         except Exception as exc:
             if "MALFORMED_CSV_RECORD" in str(exc):
                 raise ExtractError(f"extract {name} has a record that doesn't fit its header") from exc
