@@ -6,8 +6,9 @@ the order rows happen to have after a shuffle.
 Surrogate keys avoid a global `row_number()`, which would pull a whole fact table into one
 task. Instead each (file, split) segment is counted, the counts are turned into running
 offsets over the small segment table, and every row gets offset + position within its
-segment. The big table is never shuffled: the offsets are broadcast when the number of
-segments is within a bound derived from the file listing, and shuffle-joined beyond it.
+segment. The big table isn't shuffled: the offsets are broadcast when the number of segments
+is within a bound, and shuffle-joined beyond it. The number is derived from the file listing,
+or counted where the order columns were stored.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spark_cohorts.operators.joins import bounded_broadcast
 from spark_cohorts.sources.extracts import ORDER_COLUMNS, ORDER_FILE, ORDER_ROW, ORDER_SPLIT, with_input_order
 
 # One offsets row per (file, split): about 100 bytes each, so a million segments is ~100 MB.
@@ -46,9 +48,10 @@ def with_surrogate_key(
         "_seg_first",
         F.coalesce(F.sum("_seg_rows").over(before), F.lit(0)).alias("_seg_offset"),
     )
-    # Stored order columns name the files of an earlier read, which today's file listing doesn't bound.
     if few_segments or (not stored and _segment_bound(df) <= max_broadcast_segments):
         offsets = F.broadcast(offsets)
+    elif stored:  # they name the files of an earlier read, which today's file listing doesn't bound
+        offsets = bounded_broadcast(offsets, max_broadcast_segments)
     keyed = df.join(offsets, seg, "inner")
     key = (F.col("_seg_offset") + (F.col(ORDER_ROW) - F.col("_seg_first")) + F.lit(1)).cast("long")
     return keyed.withColumn(name, key).drop("_seg_first", "_seg_offset", *ORDER_COLUMNS)
