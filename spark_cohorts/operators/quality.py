@@ -111,44 +111,38 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Non-null references naming no parent row: (table, column, value, child rows).
 
-    Each child table is scanned once and its references exploded into (column, parent,
-    value) rows; one aggregate counts them, combined map-side so a hot value is one row per
-    task; one anti-join against all parent keys, tagged by parent, finds the orphans.
+    Each table is scanned once, and its own key and references exploded into (parent, value) rows.
+    One aggregate, combined map-side, counts the parent's rows and those of each reference to it, so
+    every value is shuffled once and none is joined.
     Values compare as text, which is exact for both the text and the integer keys.
     """
-    by_child: dict[str, list[tuple[str, str]]] = {}
-    for child, column, parent, _ in FOREIGN_KEYS:
-        by_child.setdefault(child, []).append((column, parent))
-    references = []
-    for child, refs in by_child.items():
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(column).alias("column_name"),
-                    F.lit(parent).alias("parent"),
-                    F.col(column).cast("string").alias("value"),
-                )
-                for column, parent in refs
-            ]
-        )
-        references.append(
-            tables[child]
-            .select(F.explode(entries).alias("_ref"))
-            .select(F.lit(child).alias("table_name"), "_ref.*")
-            .filter(F.col("value").isNotNull())
-        )
-    counted = _union(references).groupBy("table_name", "column_name", "parent", "value").agg(
-        F.count(F.lit(1)).alias("row_count")
+    references: dict[str, list[tuple[str, str]]] = {}
+    entries: dict[str, list[Column]] = {}
+
+    def add(table: str, column: str, parent: str, place: int) -> None:
+        value = F.col(column).cast("string").alias("value")
+        entry = F.struct(F.lit(parent).alias("parent"), F.lit(place).alias("place"), value)
+        entries.setdefault(table, []).append(entry)
+
+    for child, column, parent, key in FOREIGN_KEYS:
+        if parent not in references:
+            add(parent, key, parent, -1)
+        known = references.setdefault(parent, [])
+        add(child, column, parent, len(known))
+        known.append((child, column))
+    keys = _union([tables[name].select(F.explode(F.array(*found)).alias("_key")).select("_key.*") for name, found in entries.items()])
+    places = range(max(map(len, references.values())))
+    counted = keys.filter(F.col("value").isNotNull()).groupBy("parent", "value").agg(
+        F.count_if(F.col("place") == -1).alias("parent_rows"),
+        *[F.count_if(F.col("place") == place).alias(f"rows_{place}") for place in places],
     )
-    parents = sorted({(parent, parent_column) for _, _, parent, parent_column in FOREIGN_KEYS})
-    parent_keys = _union(
-        [
-            tables[parent].select(F.lit(parent).alias("parent"), F.col(column).cast("string").alias("value"))
-            for parent, column in parents
-        ]
-    ).filter(F.col("value").isNotNull())
-    orphans = counted.join(parent_keys, ["parent", "value"], "left_anti")
-    return orphans.select("table_name", "column_name", "value", "row_count")
+    rows = [
+        F.struct(F.lit(parent).alias("of"), F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), F.col(f"rows_{place}").alias("row_count"))
+        for parent, known in references.items()
+        for place, (child, column) in enumerate(known)
+    ]
+    orphans = counted.filter("parent_rows = 0").select("parent", "value", F.explode(F.array(*rows)).alias("_ref"))
+    return orphans.filter("parent = _ref.of AND _ref.row_count > 0").select("_ref.table_name", "_ref.column_name", "value", "_ref.row_count")
 
 
 def patients_with_source(patients: DataFrame, *more: str) -> DataFrame:
