@@ -118,7 +118,7 @@ def publish_clean_warehouse(
     tables = _numbered_tables(raw, pipeline, as_of)
 
     def stage(name: str) -> DataFrame:
-        tables[name].withColumn("invalid", _is_invalid(name, as_of)).write.parquet(f"{work}/staged/{name}")
+        tables[name].withColumn("invalid", _is_invalid(name, as_of)).write.parquet(f"{work}/staged/{name}", compression="zstd")
         return spark.read.parquet(f"{work}/staged/{name}")
 
     with ThreadPoolExecutor(len(LOAD_ORDER)) as pool:
@@ -134,7 +134,7 @@ def publish_clean_warehouse(
         else:
             rows = rows.withColumn("repeated", F.lit(False))  # built tables have a key of their own
         judged = _mark_orphans(rows, name, published, work).select(*columns, _outcome().alias("outcome"))
-        judged.write.partitionBy("outcome").parquet(f"{root}/{name}")
+        judged.write.partitionBy("outcome").parquet(f"{root}/{name}", compression="zstd")
         for outcome in (PUBLISHED, *REASONS):
             if not path_exists(spark, f"{root}/{name}/outcome={outcome}"):
                 spark.createDataFrame([], judged.drop("outcome").schema).write.parquet(f"{root}/{name}/outcome={outcome}")
