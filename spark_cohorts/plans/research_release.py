@@ -71,7 +71,7 @@ def deidentify_warehouse(spark: SparkSession, publish_dir: str, release_dir: str
     tables = read_published(spark, publish_dir, ("dim_patients", *FACTS))
     keys = key_blocks(spark, secret or secrets.token_bytes(32))
     for name, rows in released_tables(tables, keys, as_of).items():
-        rows.write.parquet(f"{release_dir.rstrip('/')}/{name}")
+        rows.write.parquet(f"{release_dir.rstrip('/')}/{name}", compression="zstd")
     released = spark.read.parquet(f"{release_dir.rstrip('/')}/dim_patients").drop("risk_score")
     for name, counted in FACTS.items():
         counts = spark.read.parquet(f"{release_dir.rstrip('/')}/{name}").groupBy("patient_key").agg(F.count(F.lit(1)).alias(counted))
