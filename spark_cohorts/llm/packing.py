@@ -9,6 +9,8 @@ through, so nothing is shuffled.
 
 from __future__ import annotations
 
+import os
+import struct
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
@@ -54,16 +56,17 @@ class WordEncoder:
             # Words met early are mostly the frequent ones; the later half makes room.
             self.known = dict(islice(self.known.items(), MAX_KNOWN // 2))
             new = list({w for words in split for w in words if w not in self.known})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
+        for at in range(0, len(new), 2_000):
+            part = new[at : at + 2_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
+            self.known.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(part, encoded))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @cache
 def worker_encoder(tokenizer_path: str) -> WordEncoder:
     """This worker's encoder, which keeps its words from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core, so more threads only compete
     return WordEncoder(tokenizer_path)
 
 

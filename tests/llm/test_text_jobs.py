@@ -14,7 +14,7 @@ from spark_cohorts.llm import toxicity
 from spark_cohorts.llm.byte_bpe import encode_documents
 from spark_cohorts.llm.embedding_links import link_embeddings
 from spark_cohorts.llm.language_model import model_folder, score_documents, train_language_model
-from spark_cohorts.llm.packing import pack_documents
+from spark_cohorts.llm.packing import pack_documents, worker_encoder
 from spark_cohorts.llm.quality_rules import judge_quality, keep_good_documents
 from spark_cohorts.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages, stretches
 from spark_cohorts.llm.sharding import assign_shards
@@ -73,6 +73,15 @@ def test_encoding_equals_the_tokenizer(documents):
         assert r.decoded == text
 
 
+def test_workers_encode_on_one_thread(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    worker_encoder.cache_clear()
+    path, text = f"{TOKENIZERS}/word_bpe_49k.json", "one word, two words"
+    encoded = worker_encoder(path).encode([text.encode()])[0]
+    assert np.frombuffer(encoded, "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
 def test_packing_holds_every_id_once(documents):
     tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json")
     pieces = pack_documents(documents, f"{TOKENIZERS}/word_bpe_49k.json", end_id=2).collect()
