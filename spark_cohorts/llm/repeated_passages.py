@@ -10,19 +10,22 @@ apart by then are equal.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_cohorts.llm.hashing import BYTE_VALUES, mix, substring_hashes
 from spark_cohorts.llm.staging import free_name, stage_large, whole_groups
 
 GRAM = 32
-# Bytes of text worked on at a time, and stretches compared at a time; both only bound memory.
-BYTES_AT_ONCE, STRETCHES_AT_ONCE = 1 << 21, 5000
+# Bytes of text whose stretches are gathered at a time, bytes cut at a time, which take about 60 times their size, and
+# stretches compared at a time; all only bound memory.
+BYTES_AT_ONCE, BYTES_CUT_AT_ONCE, STRETCHES_AT_ONCE = 1 << 21, 1 << 18, 5000
 # A group with more stretches is compared in parts, and what stays in each part once more by digest.
 MAX_GROUP = 20000
 
@@ -87,6 +90,21 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return least[start], content, number, start - firsts[number], count, seen > 1
 
 
+def _ranges(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring texts of about `most` bytes each; a longer text can't be divided."""
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // most, prepend=-1))
+    return zip(edges.tolist(), [*edges[1:].tolist(), len(sizes)])
+
+
+def gathered_stretches(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """The stretches of many texts, as `stretches` gives them, cut from a few texts at a time."""
+    found = []
+    for first, stop in _ranges(pc.binary_length(texts).to_numpy(), BYTES_CUT_AT_ONCE):
+        least, content, number, *others = stretches(texts[first:stop].cast(pa.binary()).to_pylist(), length)
+        found.append((least, content, number + first, *others))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _suffix_order(data: np.ndarray) -> np.ndarray:
     """Positions of all suffixes in order, by sorting prefixes of doubling length."""
     size = len(data)
@@ -206,20 +224,19 @@ def _compare(rows: pd.DataFrame, length: int) -> pd.DataFrame:
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """`doc_id`, `start` and `stop` of byte ranges that equal windows starting earlier cover; ranges may overlap."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [(t or "").encode() for t in batch["text"]]
-            block = np.cumsum([len(t) for t in texts]) // BYTES_AT_ONCE
-            for b in np.unique(block):
-                chosen = np.flatnonzero(block == b)
-                least, content, number, start, windows, inner = stretches([texts[i] for i in chosen], length)
-                doc = batch["doc_id"].to_numpy()[chosen][number]
+            ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
+            for first, stop in _ranges(pc.binary_length(texts).to_numpy(), BYTES_AT_ONCE):
+                least, content, number, start, windows, inner = gathered_stretches(texts[first:stop], length)
+                doc = ids[first:stop][number]
                 rank = np.lexsort((start, doc, content, least))
                 rows = pd.DataFrame({"least": least.view(np.int64), "content": content.view(np.int64), "doc_id": doc, "start": start, "windows": windows, "inner": inner}).iloc[rank]
                 # A stretch that this block already holds earlier is settled here and needs no partner.
                 rows["settled"] = (np.diff(rows["least"], prepend=0) == 0) & (np.diff(rows["content"], prepend=0) == 0) & (np.arange(len(rows)) > 0)
                 rows["settled"] &= (np.diff(rows["doc_id"], prepend=0) != 0) | (np.diff(rows["start"], prepend=0) != 0)
-                yield pd.concat([rows[~rows["settled"]], _merge_neighbours(rows[rows["settled"]])])
+                rows = pd.concat([rows[~rows["settled"]], _merge_neighbours(rows[rows["settled"]])])
+                yield pa.RecordBatch.from_pandas(rows, preserve_index=False)
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Pass over sorted stretches: later copies are repeats; those with unlike partners or repeats inside stay open."""
@@ -250,7 +267,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     texts = documents.where(f"doc_id is not null and octet_length(text) >= {length}").select("doc_id", "text")
     # Settled stretches need no partner, so they travel by their own key.
     key = F.when(F.col("settled"), F.xxhash64("doc_id", "start")).otherwise(F.col("least"))
-    found = texts.mapInPandas(cut, columns).withColumn("least", key).repartition("least")
+    found = texts.mapInArrow(cut, columns).withColumn("least", key).repartition("least")
     found = found.sortWithinPartitions("least", "content", "doc_id", "start").mapInPandas(settle, columns + ", open boolean")
     found = found.select(F.when(F.col("open"), F.col("least")).alias("least"), "doc_id", "start", "windows", "open")
     found = stage_large(found, "repeated_stretches")
@@ -297,29 +314,26 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     return alike.unionByName(compared.where("digest is null").select(spans)).unionByName(across.select(spans))
 
 
-def _with_left_over(documents: DataFrame, length: int, name: str) -> DataFrame:
-    """`documents` and a struct column of what is left of each text."""
-    spans = repeated_spans(documents, length)
-    spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+def _left_over(text: str | None, ranges: Iterable[dict] | None) -> tuple[bytes, int, int, int]:
+    """The bytes of `text` outside all ranges, its size, the number of bytes removed, and that of the runs they form."""
+    data, kept, at, count = (text or "").encode(), [], 0, 0
+    for start, stop in sorted((r["start"], r["stop"]) for r in (ranges if ranges is not None else [])):
+        if start > at or not count:
+            kept.append(data[at:start])
+            count += 1
+        at = max(at, stop)
+    kept.append(data[at:])
+    left = b"".join(kept)
+    return left, len(data), len(data) - len(left), count
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, ranges in zip(texts, spans):
-            data, kept, at, count = (text or "").encode(), [], 0, 0
-            for start, stop in sorted((r["start"], r["stop"]) for r in (ranges if ranges is not None else [])):
-                if start > at or not count:
-                    kept.append(data[at:start])
-                    count += 1
-                at = max(at, stop)
-            kept.append(data[at:])
-            left = b"".join(kept)
-            rows.append((left, len(data), len(data) - len(left), count))
-        return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
+def _with_left_over(documents: DataFrame, length: int, name: str, left_over: Callable[..., Column]) -> DataFrame:
+    """`documents` and a column `left_over(text, spans)`, made from each text and its repeated spans."""
+    spans = repeated_spans(documents, length)
+    spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     every = [F.col(f"d.`{c}`") for c in documents.columns]
     joined = documents.alias("d").join(spans.alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left")
-    return joined.select(*every, remove("d.text", "s.spans").alias(name))
+    return joined.select(*every, left_over("d.text", "s.spans").alias(name))
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -330,7 +344,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
     counts as empty. Rows that repeat a doc_id must repeat its text; they count as one document and
     are all returned alike. Rows with a null doc_id are left whole and match nothing.
     """
-    return _with_left_over(documents.select("doc_id", "text"), length, "left_over").select("doc_id", "left_over.*")
+
+    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    def remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_left_over, texts, spans), columns=["kept", "n_bytes", "n_removed", "n_spans"])
+
+    return _with_left_over(documents.select("doc_id", "text"), length, "left_over", remove).select("doc_id", "left_over.*")
 
 
 def drop_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -340,12 +359,12 @@ def drop_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame
     """
 
     @F.pandas_udf("string")
-    def whole_characters(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda data: data.decode("utf-8", "ignore"))
+    def whole_characters(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        left = [None if text is None else _left_over(text, ranges)[0].decode("utf-8", "ignore") for text, ranges in zip(texts, spans)]
+        return pd.Series(left, dtype=object)
 
     name = free_name(documents, "left_over")
-    shortened = _with_left_over(documents, length, name)
-    shortened = shortened.withColumn("text", F.when(F.col("text").isNotNull(), whole_characters(F.col(name)["kept"])))
+    shortened = _with_left_over(documents, length, name, whole_characters).withColumn("text", F.col(name))
     if "n_chars" in documents.columns:
         shortened = shortened.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return shortened.select([F.col(f"`{c}`") for c in documents.columns])

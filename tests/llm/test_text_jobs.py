@@ -2,10 +2,12 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +18,7 @@ from spark_cohorts.llm.embedding_links import link_embeddings
 from spark_cohorts.llm.language_model import model_folder, score_documents, train_language_model
 from spark_cohorts.llm.packing import pack_documents, worker_encoder
 from spark_cohorts.llm.quality_rules import judge_quality, keep_good_documents
-from spark_cohorts.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages, stretches
+from spark_cohorts.llm.repeated_passages import drop_repeated_passages, gathered_stretches, remove_repeated_passages, stretches
 from spark_cohorts.llm.sharding import assign_shards
 from spark_cohorts.llm.simhash import group_near_duplicates, keep_one_per_group
 from spark_cohorts.llm.toxicity import fit_nonnegative_pu, learn_toxicity, score_toxicity, word_hashes
@@ -284,3 +286,20 @@ def test_text_without_repeats_leaves_no_stretches_to_compare():
     assert len(np.unique(least)) == len(least) and not repeats.any()
     assert start[0] == 0 and (start[1:] == start[:-1] + windows[:-1]).all()
     assert start[-1] + windows[-1] == len(text) - 99
+
+
+def test_cutting_many_texts_takes_little_memory():
+    letters = np.random.default_rng(4).integers(97, 123, (1000, 2000), dtype=np.uint8)
+    texts = [row.tobytes() for row in letters]
+    tracemalloc.start()
+    found = gathered_stretches(pa.array([t.decode() for t in texts]), 100)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40e6
+    for column, whole in zip(found, stretches(texts, 100), strict=True):
+        assert (column == whole).all()
+
+
+def test_passages_are_dropped_by_one_python_worker_per_task(documents):
+    plan = drop_repeated_passages(documents)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
